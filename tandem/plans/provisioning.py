@@ -94,18 +94,32 @@ def write_provider_tables(spark: SparkSession, root: str, rng: TimeRange, out: s
 
 def derive_provider_users(spark: SparkSession, root: str, range: TimeRange | None = None,
                           seed: int | str = 42, out: str | None = None) -> DataFrame:
-    """Stand-in wallet accounts, one per distinct email of the drawn live orders; written."""
+    """Stand-in wallet accounts, one per distinct email of the drawn live orders; written.
+
+    Only this table is written; the draw is repeatable, so the payments job
+    derives the same accounts from the same draw.
+    """
     rng = as_range(range, TRAINING_DAY)
-    paths = write_provider_tables(spark, root, rng, _out(spark, root, out, "provider", rng.label()), "", seed)
-    return spark.read.parquet(paths["provider_users"])
+    path = f"{_out(spark, root, out, 'provider', rng.label())}/provider_users"
+    drawn = draw_orders(base_order_totals(spark, root, rng), seed)
+    write_typed_table(provider_users(drawn, seed), path, PROVIDER_USERS_SCHEMA, "provider_users")
+    return spark.read.parquet(path)
 
 
 def derive_provider_transactions(spark: SparkSession, root: str, range: TimeRange | None = None,
                                  seed: int | str = 42, out: str | None = None) -> DataFrame:
-    """Stand-in wallet payments, one per drawn live order with an email; written."""
+    """Stand-in wallet payments, one per drawn live order with an email; written.
+
+    The draw feeds both the accounts and the payments, so it is checkpointed
+    once to the cluster's checkpoint folder.
+    """
     rng = as_range(range, TRAINING_DAY)
-    paths = write_provider_tables(spark, root, rng, _out(spark, root, out, "provider", rng.label()), "", seed)
-    return spark.read.parquet(paths["transactions"])
+    path = f"{_out(spark, root, out, 'provider', rng.label())}/transactions"
+    checkpoint_dir(spark)
+    drawn = draw_orders(base_order_totals(spark, root, rng), seed).checkpoint()
+    accounts = provider_users(drawn, seed)
+    write_typed_table(provider_transactions(drawn, accounts, seed), path, TRANSACTIONS_SCHEMA, "transactions")
+    return spark.read.parquet(path)
 
 
 def train_inference_datasets(spark: SparkSession, root: str, training: TimeRange | None = None,
