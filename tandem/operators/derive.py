@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tandem.functions.draws import choice, date_between, draw, uuid4
-from tandem.operators.sampling import dense_ids, exact_sample
+from tandem.operators.sampling import exact_sample, global_rank
 
 # Values the derived accounts take, drawn uniformly.
 ACCOUNT_TIERS = ["Free", "Premium", "Business"]
@@ -54,8 +54,7 @@ def provider_users(drawn: DataFrame, seed: int | str = 42) -> DataFrame:
         .groupBy("email")
         .agg(F.max_by("city", "order_id").alias("city"))
     )
-    ids = dense_ids(per_email, "email", name="provider_user_id", seed=seed, tag="id")
-    accounts = per_email.join(ids, "email", "inner")
+    accounts = global_rank(per_email, draw("id", "email", seed), "email", name="provider_user_id")
     return accounts.select(
         "provider_user_id",
         "email",

@@ -76,13 +76,20 @@ def snapshot_users(users: DataFrame, snap_orders: DataFrame) -> DataFrame:
 def order_totals(items: DataFrame) -> DataFrame:
     """Total sale price per order; exact copies counted once; NULL prices ignored.
 
-    Prices are summed as DECIMAL(18,2) so the total does not depend on the
-    order of addition, then returned as double.
+    Copies share their line id and so their order_id: after one shuffle on
+    order_id, collapsing copies (order_id, id) and summing per order both
+    reuse that partitioning, so the largest table is shuffled once. Prices
+    are summed as DECIMAL(18,2) so the total does not depend on the order of
+    addition, then returned as double.
     """
-    return (
-        distinct_rows(items.select("id", "order_id", "sale_price"), "id")
-        .groupBy("order_id")
-        .agg(F.sum(F.col("sale_price").cast("decimal(18,2)")).cast("double").alias("total_price"))
+    lines = (
+        items.select("order_id", "id", "sale_price")
+        .repartition("order_id")
+        .groupBy("order_id", "id")
+        .agg(F.first("sale_price", ignorenulls=True).alias("sale_price"))
+    )
+    return lines.groupBy("order_id").agg(
+        F.sum(F.col("sale_price").cast("decimal(18,2)")).cast("double").alias("total_price")
     )
 
 

@@ -18,7 +18,7 @@ from tandem.operators.protect import (
     sensitive_columns,
 )
 from tandem.operators.snapshot import latest_per_key
-from tandem.sources.tables import Tables
+from tandem.sources.tables import Tables, spread
 
 DEFAULT_GRANTED_TAGS = ("identifier", "demographic", "location", "marketing")
 SCANNED_TABLES = ("shop_users", "wallet_users", "wallet_feed")
@@ -49,14 +49,14 @@ def pii_scan_tables(spark: SparkSession, root: str, tables: Sequence[str] = SCAN
 
 def pii_scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents holding an email, IPv4 address or card number, per kind."""
-    docs = Tables(spark, root).documents
+    docs = spread(Tables(spark, root).documents.select("text"))
     scan = scan_columns(docs, "documents", columns=["text"])
     return scan.where(F.col("matches") > 0).drop("non_null")
 
 
 def redact_text_pii(spark: SparkSession, root: str) -> DataFrame:
     """Each document with emails and IPv4 addresses replaced by placeholders."""
-    docs = Tables(spark, root).documents
+    docs = spread(Tables(spark, root).documents.select("doc_id", "text"))
     text, count = redact("text")
     return docs.select("doc_id", text.alias("redacted_text"), count.alias("redactions"))
 

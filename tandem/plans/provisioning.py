@@ -97,11 +97,14 @@ def derive_provider_users(spark: SparkSession, root: str, range: TimeRange | Non
     """Stand-in wallet accounts, one per distinct email of the drawn live orders; written.
 
     Only this table is written; the draw is repeatable, so the payments job
-    derives the same accounts from the same draw.
+    derives the same accounts from the same draw. The draw is read several
+    times (ranking, accounts), so it is checkpointed once to the cluster's
+    checkpoint folder, which also cuts its lineage.
     """
     rng = as_range(range, TRAINING_DAY)
     path = f"{_out(spark, root, out, 'provider', rng.label())}/provider_users"
-    drawn = draw_orders(base_order_totals(spark, root, rng), seed)
+    checkpoint_dir(spark)
+    drawn = draw_orders(base_order_totals(spark, root, rng), seed).checkpoint()
     write_typed_table(provider_users(drawn, seed), path, PROVIDER_USERS_SCHEMA, "provider_users")
     return spark.read.parquet(path)
 

@@ -123,3 +123,29 @@ def test_empty_feed_is_a_no_op(spark, scratch):
     first = load_feed(spark, _feed(spark, ['{"transaction_id": "t", "order_id": 1, "provider_user_id": 2}']), scratch)
     again = load_feed(spark, empty, scratch)
     assert first.loaded == again.loaded == 1
+
+
+def test_feed_lateness_matches_python(spark, sf001):
+    from tandem.plans.quality import feed_lateness
+
+    feed = Tables(spark, sf001).wallet_feed.collect()
+    seen, per_day = set(), {}
+    for r in sorted(feed, key=lambda r: (r.received_at, r.feed_file, r.line_no)):
+        reason, rec = py_parse(r.line)
+        if reason is not None:
+            continue
+        day = r.received_at.date()
+        d = per_day.setdefault(day, [0, 0, None, 0])
+        d[0] += 1
+        if rec[4] is not None:
+            hours = (r.received_at.replace(tzinfo=UTC) - rec[4]).total_seconds() / 3600
+            d[1] += hours > 24
+            d[2] = hours if d[2] is None else max(d[2], hours)
+        d[3] += rec[0] in seen
+        seen.add(rec[0])
+    got = {r.received_date: r for r in feed_lateness(spark, sf001).collect()}
+    assert set(got) == set(per_day)
+    for day, (lines, late, mx, again) in per_day.items():
+        g = got[day]
+        assert (g.lines, g.late_lines, g.redelivered) == (lines, late, again)
+        assert (g.max_delay_hours is None and mx is None) or abs(g.max_delay_hours - mx) < 1e-6

@@ -21,6 +21,7 @@ JOBS = {
     "shared_email_report": quality.shared_email_report,
     "orphan_report": quality.orphan_report,
     "repeat_customers_across_snapshots": quality.repeat_customers_across_snapshots,
+    "payment_reconciliation": quality.payment_reconciliation,
     "rotate_email_salt": identity.rotate_email_salt,
     "hash_tvf": identity.hash_tvf,
     "hash_tvf_join_back": identity.hash_tvf_join_back,
@@ -80,3 +81,14 @@ def test_job_equals_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(set(JOBS) - SLOW))
 def test_job_equals_reference_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+# At sf0.01 no group reaches the threshold; at sf0.1 these groups do.
+THRESHOLDED = ["customer_segmentation", "tier_spend_by_day", "tier_spend_by_traffic_source",
+               "verified_user_counts", "verified_user_counts_tvf", "overlap_demographics",
+               "segmentation_by_tier_and_verified", "tier_spend_by_country"]
+
+
+@pytest.mark.parametrize("name", THRESHOLDED)
+def test_thresholded_jobs_equal_reference_sql_at_larger_scale(spark, data_dir, name):
+    _check(spark, f"{data_dir}/sf0.1", name)
