@@ -36,7 +36,9 @@ def spend_per_customer(orders: DataFrame, payments: Shared | DataFrame,
     """Sum and count of payment amounts per customer (and extra order-side keys).
 
     Payments join orders only on order_id; exact repeated payment rows (which
-    share a transaction_id) count once.
+    share a transaction_id, hence an order_id) count once. De-duplicating on
+    (order_id, transaction_id) reuses the join's partitioning on order_id
+    when the join is a sort-merge join.
     """
     o = orders.select("order_id", "user_id", *keys)
     paid = restricted_join(o, payments, "order_id")
@@ -44,7 +46,7 @@ def spend_per_customer(orders: DataFrame, payments: Shared | DataFrame,
 
     def per_customer(df: DataFrame) -> DataFrame:
         return (
-            df.dropDuplicates(["transaction_id"])
+            df.dropDuplicates(["order_id", "transaction_id"])
             .groupBy(*group)
             .agg(
                 F.sum(F.col("transaction_amount").cast(AMOUNT_DECIMAL)).alias("_spend"),

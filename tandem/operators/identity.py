@@ -87,11 +87,16 @@ def offer_function(name: str, salt: str) -> HashFunction:
     return HashFunction(salt)
 
 
-def join_back(table: DataFrame, fn: HashFunction) -> DataFrame:
+def join_back(table: DataFrame, fn: HashFunction, distinct: bool = False) -> DataFrame:
     """Attach the function's output to its own input by byte-equal email.
 
     Duplicates are kept on both sides, so an email held by k rows yields k*k
-    rows; NULL emails never match.
+    rows; NULL emails never match. With `distinct`, the function's output is
+    reduced to distinct (email, hash) pairs first: each input row then gets
+    its hash once, which is all that distinct counts need, and no email
+    multiplies its rows.
     """
     hashed = fn(table).withColumnRenamed("email", "_h_email")
+    if distinct:
+        hashed = hashed.distinct()
     return table.join(hashed, table["email"] == hashed["_h_email"], "inner").drop("_h_email")

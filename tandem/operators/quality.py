@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def duplicate_records(users: DataFrame, key: str = "id", ts: str = "created_at") -> DataFrame:
     """Ids with several rows: rows, distinct versions, newest time, tie on the newest.
 
-    Rows are hash-partitioned on the id once; grouping on the whole row
-    (NULLs equal to NULLs) collapses exact copies, and the per-id window
-    and aggregate reuse that partitioning, so the wide rows shuffle once.
+    Three aggregations, each with a map-side partial step, so an id holding
+    a large share of all rows never lands whole in one task: whole rows
+    (exact copies collapse; NULLs equal NULLs), then (id, time), then id.
+    `max_by` carries the number of versions at the newest time through the
+    partial aggregates.
     """
-    cols = users.columns
-    versions = (
-        users.repartition(key)
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .select(key, ts, "_copies")
-        .withColumn("_newest", F.max(ts).over(Window.partitionBy(key)))
+    versions = users.groupBy(*users.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_time = versions.groupBy(key, ts).agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")
     )
-    per_id = versions.groupBy(key).agg(
-        F.sum("_copies").alias("record_count"),
-        F.count(F.lit(1)).alias("version_count"),
+    per_id = per_time.groupBy(key).agg(
+        F.sum("_rows").alias("record_count"),
+        F.sum("_versions").alias("version_count"),
         F.max(ts).alias("newest_created_at"),
-        (F.count_if(F.col(ts) == F.col("_newest")) >= 2).alias("tied_newest"),
+        F.max_by("_versions", ts).alias("_at_newest"),
+    )
+    return per_id.where(F.col("record_count") > 1).select(
+        key,
+        F.col("record_count").cast("bigint").alias("record_count"),
+        F.col("version_count").cast("bigint").alias("version_count"),
+        "newest_created_at",
+        F.coalesce(F.col("_at_newest") >= 2, F.lit(False)).alias("tied_newest"),
     )
-    return per_id.where(F.col("record_count") > 1)
 
 
 def shared_emails(latest_users: DataFrame) -> DataFrame:

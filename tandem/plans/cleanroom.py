@@ -131,14 +131,15 @@ def verified_user_counts_tvf(spark: SparkSession, root: str, salt: str | None =
     """Verified counts for merchant users holding no stored hashes.
 
     The merchant's snapshot users are hashed by the provider's offered hash
-    function and matched back by email (k rows sharing an email give k*k
-    rows); distinct counts are unaffected by that fan-out.
+    function and matched back by email. Matching back the function's
+    distinct (email, hash) pairs gives every user its hash once, so the k*k
+    fan-out of shared emails never arises; distinct counts are the same.
     """
     t = Tables(spark, root)
     salt = resolve_salt(spark, salt)
     rng = as_range(range, TRAINING_DAY)
     users = merchant_customers(t, rng, None, columns=("email",)).select("id", "email")
-    hashed = join_back(users, offer_function("hash_tvf", salt)).select("id", "hashed_email")
+    hashed = join_back(users, offer_function("hash_tvf", salt), distinct=True).select("id", "hashed_email")
     accounts = share_provider_users(t.wallet_users, salt)
     matched = match_accounts(hashed, accounts)
     return count_customers(matched, ["is_verified_user"], "id", threshold).df

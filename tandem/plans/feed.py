@@ -42,17 +42,17 @@ def load_feed(spark: SparkSession, feed: DataFrame, out: str) -> FeedLoad:
     return report
 
 
-def _out(spark: SparkSession, root: str, out: str | None) -> str:
-    return out or work_dir(spark, "feed", path_token(root))
+def _out(spark: SparkSession, root: str, out: str | None, job: str) -> str:
+    return out or work_dir(spark, "feed", path_token(root), job)
 
 
 def provider_feed_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed payments from the raw feed: one row per transaction_id among good lines."""
-    report = load_feed(spark, Tables(spark, root).wallet_feed, _out(spark, root, out))
+    report = load_feed(spark, Tables(spark, root).wallet_feed, _out(spark, root, out, "payments_load"))
     return spark.read.parquet(report.payments_path)
 
 
 def feed_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Feed lines the load rejects, with the reason for each."""
-    report = load_feed(spark, Tables(spark, root).wallet_feed, _out(spark, root, out))
+    report = load_feed(spark, Tables(spark, root).wallet_feed, _out(spark, root, out, "quarantine_load"))
     return spark.read.parquet(report.quarantine_path)

@@ -40,7 +40,7 @@ def column_security(spark: SparkSession, root: str, table: str = "shop_users",
 def pii_scan_tables(spark: SparkSession, root: str, tables: Sequence[str] = SCANNED_TABLES) -> DataFrame:
     """Rows holding each kind of sensitive value, per table and string column."""
     t = Tables(spark, root)
-    scans = [scan_columns(t.get(name), name) for name in tables]
+    scans = [scan_columns(spread(t.get(name)), name) for name in tables]
     out = scans[0]
     for s in scans[1:]:
         out = out.unionByName(s)
@@ -70,7 +70,7 @@ def scan_and_restrict_columns(spark: SparkSession, root: str, table: str = "shop
     `tags_out` when a list is passed.
     """
     df = Tables(spark, root).get(table)
-    found = sensitive_columns(scan_columns(df, table), min_share).collect()
+    found = sensitive_columns(scan_columns(spread(df), table), min_share).collect()
     if tags_out is not None:
         tags_out.extend((r["column_name"], list(r["tags"])) for r in found)
     hidden = {r["column_name"] for r in found}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.functions.hashing import normalized_hash, salted_hash
@@ -39,13 +39,16 @@ def pseudonymize_tables(spark: SparkSession, root: str, salt: str | None = None,
         version = (current[0] + 1) if current else 1
         filled = fill_hashes(source, salt)
         target = f"{table_root}/v={version}"
-        filled.drop("_filled").write.mode("overwrite").parquet(target)
+        # Count the filled rows while writing instead of in a second pass.
+        observed = Observation(f"fill_{name}_{version}")
+        (filled.observe(observed, F.count_if("_filled").alias("rows_filled"))
+         .drop("_filled").write.mode("overwrite").parquet(target))
+        rows_filled = observed.get["rows_filled"]
         audit = spark.read.parquet(target).agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.count("hashed_email").alias("hashed_rows"),
             F.count_distinct("hashed_email").alias("unique_hashes"),
         )
-        rows_filled = filled.where(F.col("_filled")).count()
         audit = audit.withColumn("rows_filled", F.lit(rows_filled).cast("bigint"))
         audits.append(audit.select(F.lit(name).alias("table_name"), "total_rows", "hashed_rows",
                                    "unique_hashes", "rows_filled"))

@@ -79,10 +79,20 @@ def dense_provider_ids(spark: SparkSession, root: str, seed: int | str = 42) ->
 
 
 def write_provider_tables(spark: SparkSession, root: str, rng: TimeRange, out: str, suffix: str = "",
-                          seed: int | str = 42) -> dict[str, str]:
-    """Draw once, checkpoint the draw, and write provider_users then transactions."""
+                          seed: int | str = 42, snapshot: dict[str, str] | None = None) -> dict[str, str]:
+    """Draw once, checkpoint the draw, and write provider_users then transactions.
+
+    With `snapshot` (paths of a written merchant snapshot of the same range)
+    the base orders come from those small tables instead of the raw ones,
+    so the raw tables are scanned once per range.
+    """
     checkpoint_dir(spark)
-    drawn = draw_orders(base_order_totals(spark, root, rng), seed).checkpoint()
+    if snapshot:
+        base = _base_order_totals(spark.read.parquet(snapshot["orders"]), spark.read.parquet(snapshot["order_items"]),
+                                  spark.read.parquet(snapshot["users"]), rng)
+    else:
+        base = base_order_totals(spark, root, rng)
+    drawn = draw_orders(base, seed).checkpoint()
     paths = {"provider_users": f"{out}/provider_users{suffix}", "transactions": f"{out}/transactions{suffix}"}
     write_typed_table(provider_users(drawn, seed), paths["provider_users"], PROVIDER_USERS_SCHEMA,
                       "provider_users")
@@ -140,7 +150,7 @@ def train_inference_datasets(spark: SparkSession, root: str, training: TimeRange
         ("inference", as_range(inference, INFERENCE_DAY), "_inference"),
     ):
         paths = write_merchant_snapshot(spark, root, rng, target, suffix)
-        paths.update(write_provider_tables(spark, root, rng, target, suffix, seed))
+        paths.update(write_provider_tables(spark, root, rng, target, suffix, seed, snapshot=dict(paths)))
         named = {name: path for name, path in paths.items()}
         frames.append(row_counts(spark, named).select(F.lit(label).alias("snapshot"), "table_name", "row_count"))
     return frames[0].unionByName(frames[1])

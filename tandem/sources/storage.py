@@ -12,8 +12,11 @@ from pyspark.sql import types as T
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Materialise a query at `path`, replacing earlier contents.
 
-    The output committer publishes the files only when the job succeeds, so a
-    stopped run leaves the earlier contents, and a rerun writes them anew.
+    Overwrite clears the target before the job writes; the output committer
+    publishes task files only from successful tasks and marks completion with
+    `_SUCCESS`. A run that fails leaves the target without that marker, and a
+    rerun writes it anew. Jobs that must keep the previous contents readable
+    during a rewrite write versions instead (see `latest_version`).
     """
     df.write.mode("overwrite").format(fmt).save(path)
 

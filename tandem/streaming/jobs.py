@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandem import __version__
 from tandem.functions.secrets import resolve_salt
 from tandem.functions.time import TRAINING_DAY, TimeRange, as_range
 from tandem.operators.analyses import AMOUNT_DECIMAL, match_accounts
@@ -35,9 +36,12 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _paths(spark: SparkSession, root: str, job: str, out: str | None, checkpoint: str | None):
+    """Default output and checkpoint folders; the library version keeps a changed
+    query from resuming from an older, incompatible checkpoint."""
     token = path_token(root)
-    return (out or work_dir(spark, "streams", token, job),
-            checkpoint or stream_checkpoint(spark, token, job))
+    name = f"{job}-v{__version__}"
+    return (out or work_dir(spark, "streams", token, name),
+            checkpoint or stream_checkpoint(spark, token, name))
 
 
 def _append(df: DataFrame, name: str, out: str, checkpoint: str, trigger: dict) -> None:
