@@ -68,8 +68,13 @@ def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
         as_text.alias("_t"),
         as_typed.alias("_y"),
     )
-    t = lambda f: F.col(f"_t.{f}")
-    y = lambda f: F.col(f"_y.{f}")
+
+    def t(field: str) -> Column:
+        return F.col(f"_t.{field}")
+
+    def y(field: str) -> Column:
+        return F.col(f"_y.{field}")
+
     amount_text = t("transaction_amount")
     amount = F.coalesce(y("transaction_amount"),
                         F.when(amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast("double")))

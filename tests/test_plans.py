@@ -6,7 +6,6 @@ from contextlib import redirect_stdout
 import pytest
 
 from tandem.plans import cleanroom, governance, identity, privacy, provisioning, quality
-from tandem.streaming import jobs as streaming  # noqa: F401
 
 from .test_reference_sql import JOBS
 
