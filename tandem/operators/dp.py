@@ -18,7 +18,7 @@ import math
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tandem.functions.draws import uniform_open
@@ -53,6 +53,64 @@ def one_group_per_unit(rows: DataFrame, unit: str, group: str, value: str | None
     return rows.groupBy(unit).agg(*aggs).where(F.col(group).isNotNull())
 
 
+def bound_groups_per_unit(rows: DataFrame, unit: str, groups: Sequence[str], value: str | None,
+                          max_groups: int, seed: str | int) -> DataFrame:
+    """Bound contributions: each unit keeps at most `max_groups` of its groups.
+
+    Per (unit, group) the unit's values are summed; if a unit touches more
+    groups, a seeded draw picks which ones it keeps (uniform, repeatable for
+    a seed). The window is partitioned by unit and limited per unit, so a
+    unit with many groups is cut down before and after the shuffle.
+    """
+    if max_groups < 1:
+        raise ValueError("max_groups must be at least 1")
+    aggs = [F.sum(value).alias("_unit_value")] if value is not None else [F.count(F.lit(1)).alias("_rows")]
+    per_group = rows.where(F.col(unit).isNotNull()).groupBy(unit, *groups).agg(*aggs)
+    key = F.concat_ws("\u0001", *[F.coalesce(F.col(g).cast("string"), F.lit("")) for g in groups])
+    order = uniform_open("dp-keep", F.concat_ws("\u0001", F.col(unit).cast("string"), key), seed)
+    w = Window.partitionBy(unit).orderBy(order, key)
+    kept = per_group.withColumn("_keep", F.row_number().over(w)).where(F.col("_keep") <= max_groups)
+    return kept.drop("_keep", "_rows")
+
+
+def noisy_group_measures(
+    per_unit_group: DataFrame,
+    groups_df: DataFrame,
+    groups: Sequence[str],
+    epsilon: float,
+    max_groups: int,
+    seed: str | int | None,
+    with_sum: tuple[float, float] | None = None,
+) -> DataFrame:
+    """Noisy unit counts (and clamped sums) per public group, units bounded to `max_groups` groups.
+
+    One unit changes at most `max_groups` groups by at most 1 (count) or
+    max(|lower|, |upper|) (sum), so the noise scales with `max_groups` over
+    each measure's share of epsilon.
+    """
+    if epsilon <= 0:
+        raise ValueError("epsilon must be positive")
+    seed = fresh_seed() if seed is None else seed
+    eps_each = epsilon / (2 if with_sum else 1)
+    aggs = [F.count(F.lit(1)).alias("_count")]
+    if with_sum:
+        lo, hi = with_sum
+        clamped = F.least(F.greatest(F.col("_unit_value").cast("double"), F.lit(float(lo))), F.lit(float(hi)))
+        aggs.append(F.sum(F.coalesce(clamped, F.lit(0.0))).alias("_sum"))
+    exact = per_unit_group.groupBy(*groups).agg(*aggs)
+    out = groups_df.join(exact, list(groups), "left")
+    key = F.concat_ws("\u0001", *[F.coalesce(F.col(g).cast("string"), F.lit("<null>")) for g in groups])
+    cols = [*[F.col(g) for g in groups],
+            (F.coalesce(F.col("_count"), F.lit(0)).cast("double")
+             + laplace(max_groups / eps_each, key, seed, "dp-count")).alias("noisy_customers")]
+    if with_sum:
+        lo, hi = with_sum
+        sensitivity = max(abs(lo), abs(hi)) * max_groups
+        cols.append((F.coalesce(F.col("_sum"), F.lit(0.0)) + laplace(sensitivity / eps_each, key, seed, "dp-sum"))
+                    .alias("noisy_total_spend"))
+    return out.select(*cols)
+
+
 def noisy_counts_and_sums(
     per_unit: DataFrame,
     groups: DataFrame,

@@ -9,7 +9,14 @@ from tandem.functions.secrets import resolve_salt
 from tandem.functions.time import TRAINING_DAY, TimeRange, as_range
 from tandem.operators.analyses import AMOUNT_DECIMAL, match_accounts, spend_per_customer
 from tandem.operators.derive import ACCOUNT_TIERS
-from tandem.operators.dp import noisy_counts_and_sums, one_group_per_unit, public_groups
+from tandem.operators.dp import (
+    bound_groups_per_unit,
+    fresh_seed,
+    noisy_counts_and_sums,
+    noisy_group_measures,
+    one_group_per_unit,
+    public_groups,
+)
 from tandem.operators.policy import restricted_join
 from tandem.operators.sharing import share_provider_users, share_transactions
 from tandem.operators.snapshot import latest_per_key, snapshot_orders
@@ -65,3 +72,44 @@ def dp_verified_user_counts(spark: SparkSession, root: str, salt: str | None = N
     per_unit = one_group_per_unit(matched, "hashed_email", "is_verified_user")
     groups = public_groups(spark, "is_verified_user", [True, False], "boolean")
     return noisy_counts_and_sums(per_unit, groups, "is_verified_user", epsilon, seed)
+
+
+def _calendar_days(rng: TimeRange) -> list:
+    """The UTC calendar days of a range of whole days (a small, public list)."""
+    from datetime import date, timedelta
+
+    first, last = date.fromisoformat(rng.start[:10]), date.fromisoformat(rng.end[:10])
+    return [first + timedelta(days=i) for i in range((last - first).days)]
+
+
+def dp_tier_spend_by_day(spark: SparkSession, root: str, salt: str | None = None,
+                         range: TimeRange | None = None, epsilon: float = 1.0, max_days: int = 7,
+                         seed: str | int | None = None) -> DataFrame:
+    """Noisy daily customer counts and clamped spend per wallet tier over a month.
+
+    Public groups are every UTC day of the range times the three tiers, so
+    every group appears. A matched email counts in one tier and in at most
+    `max_days` of its days (chosen by a seeded draw); its spend per day is
+    clamped to [0, 1000]. Noise scales with `max_days`.
+    """
+    from tandem.functions.time import SEPTEMBER, utc_date
+
+    t = Tables(spark, root)
+    salt = resolve_salt(spark, salt)
+    rng = as_range(range, SEPTEMBER)
+    seed = seed if seed is not None else fresh_seed()
+    matched = _matched(t, salt, rng, ("account_tier",))
+    orders = snapshot_orders(t.shop_orders.select("order_id", "user_id", "created_at"), rng).withColumn(
+        "order_date", utc_date(spark, "created_at"))
+    spend = spend_per_customer(orders, share_transactions(t.wallet_transactions), ["order_date"])
+    joined = restricted_join(matched, spend, [("id", "user_id")]).df
+    tiers = joined.groupBy("hashed_email").agg(F.min("account_tier").alias("_tier"))
+    rows = joined.join(tiers, "hashed_email").where(F.col("account_tier") == F.col("_tier")).select(
+        "hashed_email", "order_date", "account_tier", F.col("_spend").cast("double").alias("_spend"))
+    per_unit = bound_groups_per_unit(rows, "hashed_email", ["order_date", "account_tier"], "_spend",
+                                     max_days, seed)
+    days = _calendar_days(rng)
+    groups = spark.createDataFrame([(d, tier) for d in days for tier in ACCOUNT_TIERS],
+                                   "order_date date, account_tier string")
+    return noisy_group_measures(per_unit, groups, ["order_date", "account_tier"], epsilon, max_days, seed,
+                                with_sum=SPEND_BOUNDS)

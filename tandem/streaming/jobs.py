@@ -204,7 +204,20 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_feed_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Quarantined lines written by the streaming feed load."""
-    out, _ = _paths(spark, root, "feed", out, None)
-    return spark.read.parquet(f"{out}/quarantine").drop("batch")
+def stream_feed_quarantine(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
+                           trigger: dict | None = None) -> DataFrame:
+    """Lines the streaming feed load rejected, with their reasons; runs the load first.
+
+    Once every line has arrived this equals the batch quarantine: each bad
+    delivery listed once, blank lines left out.
+    """
+    stream_feed_load(spark, root, out, checkpoint, trigger)
+    out, _ = _paths(spark, root, "feed", out, checkpoint)
+    from tandem.sources.storage import path_exists
+
+    path = f"{out}/quarantine"
+    if not path_exists(spark, path):
+        from tandem.sources.feed import QUARANTINE_SCHEMA
+
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.parquet(path).select("feed_file", "line_no", "reason")

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tandem.operators.dp import error_bound, laplace, noisy_counts_and_sums, one_group_per_unit
+from tandem.operators.dp import bound_groups_per_unit, error_bound, laplace, noisy_counts_and_sums, one_group_per_unit
 from tandem.plans import privacy
 
 
@@ -52,3 +52,49 @@ def test_dp_segmentation_groups(spark, sf001):
     assert sorted(r.account_tier for r in out) == ["Business", "Free", "Premium"]
     flags = privacy.dp_verified_user_counts(spark, sf001, seed="t3").collect()
     assert sorted(r.is_verified_user for r in flags) == [False, True]
+
+
+def test_units_keep_at_most_max_groups(spark):
+    rows = spark.createDataFrame([("u1", f"g{i}", 1.0) for i in range(10)] + [("u1", "g0", 2.0), ("u2", "g1", 5.0)],
+                                 "unit string, g string, v double")
+    kept = bound_groups_per_unit(rows, "unit", ["g"], "v", 3, "seed")
+    got = {(r.unit, r.g): r._unit_value for r in kept.collect()}
+    assert sum(1 for u, _ in got if u == "u1") == 3
+    assert got[("u2", "g1")] == 5.0
+    if ("u1", "g0") in got:
+        assert got[("u1", "g0")] == 3.0
+    again = {(r.unit, r.g) for r in bound_groups_per_unit(rows.repartition(3), "unit", ["g"], "v", 3, "seed").collect()}
+    assert again == set(got)
+
+
+def test_daily_dp_segmentation_covers_every_public_group(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    out = privacy.dp_tier_spend_by_day(spark, root, epsilon=1e9, max_days=31, seed="t4").collect()
+    assert len(out) == 30 * 3
+    joined = cleanroom_rows(spark, root)
+    exact = {}
+    for unit, day, tier in joined:
+        exact.setdefault((day, tier), set()).add(unit)
+    for r in out:
+        assert round(r.noisy_customers) == len(exact.get((r.order_date, r.account_tier), ()))
+
+
+def cleanroom_rows(spark, root):
+    """(matched email, order day, tier) of every paid snapshot order, each email in its smallest tier."""
+    from tandem.functions.hashing import salted_hash
+    from tandem.functions.time import SEPTEMBER
+    from tandem.operators.snapshot import latest_per_key
+
+    t = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in
+         ("shop_users", "shop_orders", "wallet_users", "wallet_transactions")}
+    orders = t["shop_orders"].where(SEPTEMBER.contains("created_at"))
+    users = latest_per_key(t["shop_users"].join(orders.select(F.col("user_id").alias("id")).distinct(), "id",
+                                                "left_semi").select("id", "created_at", "email"))
+    users = users.select("id", salted_hash(F.col("email"), "test-salt").alias("h"))
+    wallet = t["wallet_users"].select(salted_hash(F.col("email"), "test-salt").alias("h"), "account_tier")
+    tiers = users.join(wallet, "h").where(F.col("account_tier").isNotNull())
+    smallest = tiers.groupBy("h").agg(F.min("account_tier").alias("account_tier"))
+    paid = orders.join(t["wallet_transactions"].select("order_id").distinct(), "order_id", "left_semi")
+    rows = (tiers.join(smallest, ["h", "account_tier"]).join(paid, F.col("id") == F.col("user_id"))
+            .select("h", F.to_date("created_at").alias("d"), "account_tier").distinct().collect())
+    return [(r.h, r.d, r.account_tier) for r in rows]

@@ -87,3 +87,9 @@ def test_record_streams_equal_batch_views(spark, sf001, scratch):
     ma = jobs.stream_masked_users(spark, land, out=m_out, checkpoint=m_ck)
     assert rows(de.collect()) == rows(identity.deidentified_view(spark, sf001).collect())
     assert rows(ma.collect()) == rows(governance.mask_columns_by_role(spark, sf001).collect())
+
+
+def test_streamed_quarantine_equals_batch_quarantine(spark, sf001, scratch):
+    got = jobs.stream_feed_quarantine(spark, sf001, out=f"{scratch}/q", checkpoint=f"{scratch}/q-ckpt")
+    expected = feed.feed_quarantine(spark, sf001, out=f"{scratch}/qb")
+    assert rows(got.collect()) == rows(expected.collect())
