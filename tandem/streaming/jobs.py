@@ -170,7 +170,11 @@ def stream_feed_load(spark: SparkSession, root: str, out: str | None = None, che
         first = good.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
         earlier = _earlier_ids(session, payments_path, batch_id)
         if earlier is not None:
-            first = first.join(earlier, "transaction_id", "left_anti")
+            # Only ids of this batch matter: reduce the history to them first, so
+            # the loaded table is scanned (one column) but never shuffled whole.
+            in_batch = first.select("transaction_id").distinct()
+            seen = earlier.join(in_batch, "transaction_id", "left_semi")
+            first = first.join(seen, "transaction_id", "left_anti")
         first.select(*PAYMENT_FIELDS).write.mode("overwrite").parquet(f"{payments_path}/batch={batch_id}")
         parsed.where(F.col("_reason").isNotNull()).select(
             "feed_file", "line_no", F.col("_reason").alias("reason")
