@@ -1,7 +1,5 @@
 """Job-level laws over the sample tables: reruns, counts, refusals and equivalences."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,4 +142,3 @@ def test_rotation_hash_equality_law(spark, sf001):
     t = Tables(spark, sf001).wallet_users.select("provider_user_id", "email")
     j = rot.join(t, "provider_user_id")
     assert j.select("hashed_email").distinct().count() == j.select("email").distinct().count()
-    assert not math.isnan(0.0)

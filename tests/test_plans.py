@@ -5,7 +5,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tandem.plans import cleanroom, governance, identity, privacy, provisioning, quality
+from tandem.plans import cleanroom, governance, privacy, provisioning, quality
 
 from .test_reference_sql import JOBS
 
@@ -70,4 +70,3 @@ def test_sampling_broadcasts_only_bucket_offsets(spark, sf001):
     text = plan(provisioning.exact_half_sample(spark, sf001))
     assert "BroadcastExchange" in text
     assert "_offset" in text
-    assert identity is not None
