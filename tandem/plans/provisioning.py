@@ -92,7 +92,7 @@ def write_provider_tables(spark: SparkSession, root: str, rng: TimeRange, out: s
                                   spark.read.parquet(snapshot["users"]), rng)
     else:
         base = base_order_totals(spark, root, rng)
-    drawn = draw_orders(base, seed).checkpoint()
+    drawn = draw_orders(base.checkpoint(), seed).checkpoint()
     paths = {"provider_users": f"{out}/provider_users{suffix}", "transactions": f"{out}/transactions{suffix}"}
     write_typed_table(provider_users(drawn, seed), paths["provider_users"], PROVIDER_USERS_SCHEMA,
                       "provider_users")
@@ -107,14 +107,15 @@ def derive_provider_users(spark: SparkSession, root: str, range: TimeRange | Non
     """Stand-in wallet accounts, one per distinct email of the drawn live orders; written.
 
     Only this table is written; the draw is repeatable, so the payments job
-    derives the same accounts from the same draw. The draw is read several
-    times (ranking, accounts), so it is checkpointed once to the cluster's
-    checkpoint folder, which also cuts its lineage.
+    derives the same accounts from the same draw. The base orders are read
+    twice by the draw (bucket counts and ranks) and the draw several times
+    (ranking, accounts), so each is checkpointed once to the cluster's
+    checkpoint folder, which also cuts their lineage.
     """
     rng = as_range(range, TRAINING_DAY)
     path = f"{_out(spark, root, out, 'provider', rng.label())}/provider_users"
     checkpoint_dir(spark)
-    drawn = draw_orders(base_order_totals(spark, root, rng), seed).checkpoint()
+    drawn = draw_orders(base_order_totals(spark, root, rng).checkpoint(), seed).checkpoint()
     write_typed_table(provider_users(drawn, seed), path, PROVIDER_USERS_SCHEMA, "provider_users")
     return spark.read.parquet(path)
 
@@ -129,7 +130,7 @@ def derive_provider_transactions(spark: SparkSession, root: str, range: TimeRang
     rng = as_range(range, TRAINING_DAY)
     path = f"{_out(spark, root, out, 'provider', rng.label())}/transactions"
     checkpoint_dir(spark)
-    drawn = draw_orders(base_order_totals(spark, root, rng), seed).checkpoint()
+    drawn = draw_orders(base_order_totals(spark, root, rng).checkpoint(), seed).checkpoint()
     accounts = provider_users(drawn, seed)
     write_typed_table(provider_transactions(drawn, accounts, seed), path, TRANSACTIONS_SCHEMA, "transactions")
     return spark.read.parquet(path)
