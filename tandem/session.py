@@ -48,7 +48,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     root = _conf(spark, WORK_DIR_KEY) or _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
     root = root.rstrip("/")
     if root.startswith("file:"):
-        root = root[len("file:"):]
+        root = "/" + root[len("file:"):].lstrip("/")
     return "/".join([root, "tandem", *parts])
 
 
