@@ -11,8 +11,6 @@ outer pads; everything runs in the JVM.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +56,6 @@ def encrypt_token(text: Column, enc_key: bytes, mac_key: bytes) -> Column:
 
 def decrypt_token(token: Column, enc_key: bytes) -> Column:
     """Email of a token; a token that fails authentication makes the job fail."""
-    plain = F.aes_decrypt(F.unhex(token), F.lit(_check_key(enc_key, "enc_key")), F.lit("GCM"))
+    sealed = F.coalesce(F.unhex(token), F.raise_error(F.lit("altered token: not hexadecimal")).cast("binary"))
+    plain = F.aes_decrypt(sealed, F.lit(_check_key(enc_key, "enc_key")), F.lit("GCM"))
     return F.when(token.isNull(), F.lit(None).cast("string")).otherwise(F.decode(plain, "UTF-8"))
-
-
-def sample_keys() -> tuple[bytes, bytes]:
-    """Keys for the bundled sample tables only; deployments pass their own."""
-    return (hashlib.sha256(b"tandem sample encryption key").digest(),
-            hashlib.sha256(b"tandem sample mac key").digest())

@@ -14,8 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Email: letters, digits or . _ % + - ; @ ; two or more dot-joined labels of
-# letters, digits or hyphens, the last label at least two letters.
-EMAIL_PATTERN = r"(?i)[\p{L}\p{Nd}._%+-]+@(?:[\p{L}\p{Nd}-]+\.)+\p{L}{2,}"
+# letters, digits or hyphens, the last label at least two letters. A match only
+# starts where such a run of characters starts (or the last match ended), and the
+# labels are read character by character, so time grows with the text's length alone.
+_LOCAL = r"[\p{L}\p{Nd}._%+-]"
+EMAIL_PATTERN = rf"(?i)(?:\G|(?<!{_LOCAL})){_LOCAL}++@(?!\.)(?:[\p{{L}}\p{{Nd}}.-](?<!\.\.))*(?<!\.)\.\p{{L}}{{2,}}"
 # IPv4: four numbers 0-255 joined by dots, not touching another digit or dot.
 IPV4_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4_PATTERN = rf"(?<![0-9.])(?:{IPV4_OCTET}\.){{3}}{IPV4_OCTET}(?![0-9.])"
@@ -25,8 +28,12 @@ CARD_PATTERN = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 
 
 def _luhn_any(text: Column) -> Column:
-    candidates = F.regexp_extract_all(text, F.lit(CARD_PATTERN), 0)
-    return F.exists(candidates, lambda m: F.call_function("luhn_check", F.regexp_replace(m, r"[ -]", "")))
+    """Whether any run of 13 to 19 digits is a card number, whatever digits stand beside it after a space or hyphen."""
+    found = F.lit(False)
+    for more in range(12, 19):
+        runs = F.regexp_extract_all(text, F.lit(rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{more}}})(?![0-9]))"), 1)
+        found = found | F.exists(runs, lambda m: F.call_function("luhn_check", F.regexp_replace(m, r"[ -]", "")))
+    return found
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,7 @@ class Detector:
         """True when the text holds at least one valid match; NULL text gives false."""
         hit = text.rlike(self.pattern)
         if self.validator is not None:
-            hit = hit & self.validator(text)
+            hit = F.when(hit, self.validator(text)).otherwise(hit)
         return F.coalesce(hit, F.lit(False))
 
 

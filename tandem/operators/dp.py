@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tandem.functions.secrets import protect
 from tandem.functions.draws import uniform_open
 
 
@@ -91,6 +92,7 @@ def noisy_group_measures(
     if epsilon <= 0:
         raise ValueError("epsilon must be positive")
     seed = fresh_seed() if seed is None else seed
+    protect(per_unit_group.sparkSession, str(seed))
     eps_each = epsilon / (2 if with_sum else 1)
     aggs = [F.count(F.lit(1)).alias("_count")]
     if with_sum:
@@ -127,6 +129,7 @@ def noisy_counts_and_sums(
     if epsilon <= 0:
         raise ValueError("epsilon must be positive")
     seed = fresh_seed() if seed is None else seed
+    protect(per_unit.sparkSession, str(seed))
     measures = 2 if with_sum else 1
     eps_each = epsilon / measures
     aggs = [F.count(F.lit(1)).alias("_count")]

@@ -91,11 +91,6 @@ def provider_users_policy(allow_egress: bool = False) -> Policy:
     return Policy("provider_users", DEFAULT_THRESHOLD, "hashed_email", ("hashed_email",), allow_egress)
 
 
-def sample_listing_policy(threshold: int = 10) -> Policy:
-    """Accounts listing for small sample tables, where 110 people per group do not exist."""
-    return Policy("provider_users_sample", threshold, "hashed_email", ("hashed_email",), False)
-
-
 def transactions_policy(allow_egress: bool = False) -> Policy:
     return Policy("transactions", None, None, ("order_id",), allow_egress)
 

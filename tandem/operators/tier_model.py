@@ -8,8 +8,6 @@ indexed alphabetically, and there is no regularisation.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -22,8 +20,6 @@ CATEGORICAL = ("gender", "state", "country", "traffic_source")
 NUMERIC = ("age",)
 LABEL = "account_tier"
 NULL_CATEGORY = "<null>"
-# Training rows per task of the solver's per-iteration jobs.
-ROWS_PER_TASK = 200_000
 # Age bands let the linear model follow tiers that rise and fall with age.
 AGE_SPLITS = [-float("inf"), 18.0, 30.0, 40.0, 50.0, 60.0, float("inf")]
 
@@ -51,19 +47,11 @@ def build_pipeline(max_iter: int = 200) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def train(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> PipelineModel:
-    """Fit the pipeline on rows with a non-NULL label.
-
-    The stages read the training rows several times, so they are persisted
-    for the fit. The solver runs one small job per iteration whose cost grows
-    with the number of tasks, so the rows are coalesced to about
-    `rows_per_task` per partition (never more partitions than they had).
-    """
+def train(rows: DataFrame) -> PipelineModel:
+    """Fit the pipeline on rows with a non-NULL label; they are persisted, as the stages read them several times."""
     prepared = prepare_features(rows.where(F.col(LABEL).isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = prepared.count()
-        parts = max(1, min(prepared.rdd.getNumPartitions(), math.ceil(n / rows_per_task)))
-        return build_pipeline().fit(prepared.coalesce(parts))
+        return build_pipeline().fit(prepared)
     finally:
         prepared.unpersist()
 

@@ -24,7 +24,6 @@ from tandem.operators.analyses import (
 from tandem.operators.identity import join_back, offer_function
 from tandem.operators.policy import (
     DEFAULT_THRESHOLD,
-    Policy,
     PolicyError,
     Released,
     Shared,
@@ -40,13 +39,13 @@ from tandem.sources.tables import Tables
 
 def _segmentation(spark: SparkSession, root: str, keys_u: tuple[str, ...], keys_p: tuple[str, ...],
                   salt: str | None, range: TimeRange | None, threshold: int, default: TimeRange = TRAINING_DAY,
-                  by_day: bool = False, listing: Policy | None = None) -> Released:
+                  by_day: bool = False) -> Released:
     """Spend and customers of shared customers per group of merchant and wallet attributes."""
     t = Tables(spark, root)
     salt = resolve_salt(spark, salt)
     rng = as_range(range, default)
     customers = merchant_customers(t, rng, salt, columns=("email", *keys_u)).select("id", "hashed_email", *keys_u)
-    accounts = share_provider_users(t.wallet_users, salt, policy=listing)
+    accounts = share_provider_users(t.wallet_users, salt)
     matched = match_accounts(customers, accounts).map(lambda df: df.select("id", "hashed_email", *keys_u, *keys_p))
     orders = snapshot_orders(t.shop_orders.select("order_id", "user_id", "created_at"), rng)
     extra: tuple[str, ...] = ()
@@ -58,16 +57,14 @@ def _segmentation(spark: SparkSession, root: str, keys_u: tuple[str, ...], keys_
 
 
 def customer_segmentation(spark: SparkSession, root: str, salt: str | None = None,
-                          range: TimeRange | None = None, threshold: int = DEFAULT_THRESHOLD,
-                          listing: Policy | None = None) -> DataFrame:
+                          range: TimeRange | None = None, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Average payment and customer count per wallet tier for shared customers.
 
     Tiers with fewer than `threshold` distinct matched emails are suppressed;
-    rows are ordered by average payment, highest first. `listing` is the
-    policy the provider published its accounts under (110 units by default);
-    the query may raise its threshold but not lower it.
+    rows are ordered by average payment, highest first. The provider
+    publishes its accounts with a threshold of 110; a query may raise but not lower it.
     """
-    out = _segmentation(spark, root, (), ("account_tier",), salt, range, threshold, listing=listing)
+    out = _segmentation(spark, root, (), ("account_tier",), salt, range, threshold)
     return out.df.select("account_tier", "average_order_value", "number_of_customers").orderBy(
         F.desc_nulls_last("average_order_value")
     )

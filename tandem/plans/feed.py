@@ -33,9 +33,12 @@ def load_feed(spark: SparkSession, feed: DataFrame, out: str) -> FeedLoad:
         loaded = spark.read.parquet(payments_path).count() if path_exists(spark, payments_path) else 0
         bad = spark.read.parquet(quarantine_path).count() if path_exists(spark, quarantine_path) else 0
         return FeedLoad(payments_path, quarantine_path, loaded, bad)
-    parsed = parse_feed(feed)
-    write_typed_table(good_payments(parsed), payments_path, PAYMENTS_SCHEMA, "payments")
-    write_typed_table(quarantined(parsed), quarantine_path, QUARANTINE_SCHEMA, "quarantine")
+    parsed = parse_feed(feed).persist()  # both tables are written from one parse
+    try:
+        write_typed_table(good_payments(parsed), payments_path, PAYMENTS_SCHEMA, "payments")
+        write_typed_table(quarantined(parsed), quarantine_path, QUARANTINE_SCHEMA, "quarantine")
+    finally:
+        parsed.unpersist()
     report = FeedLoad(payments_path, quarantine_path, spark.read.parquet(payments_path).count(),
                       spark.read.parquet(quarantine_path).count())
     log.info("feed load: %d payments loaded, %d lines quarantined", report.loaded, report.quarantined)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.functions.crypto import decrypt_token, encrypt_token, protect_keys, sample_keys
-from tandem.functions.secrets import resolve_salt
+from tandem.functions.crypto import decrypt_token, encrypt_token, protect_keys
+from tandem.functions.secrets import ENC_KEY_VARIABLE, MAC_KEY_VARIABLE, resolve_key, resolve_salt
 from tandem.operators.protect import (
     column_security as _column_security,
     mask_by_role,
@@ -18,7 +18,9 @@ from tandem.operators.protect import (
     sensitive_columns,
 )
 from tandem.operators.snapshot import latest_per_key
-from tandem.sources.tables import Tables, spread
+from tandem.session import path_token, work_dir
+from tandem.sources.storage import replace_table
+from tandem.sources.tables import Tables
 
 DEFAULT_GRANTED_TAGS = ("identifier", "demographic", "location", "marketing")
 SCANNED_TABLES = ("shop_users", "wallet_users", "wallet_feed")
@@ -40,7 +42,7 @@ def column_security(spark: SparkSession, root: str, table: str = "shop_users",
 def pii_scan_tables(spark: SparkSession, root: str, tables: Sequence[str] = SCANNED_TABLES) -> DataFrame:
     """Rows holding each kind of sensitive value, per table and string column."""
     t = Tables(spark, root)
-    scans = [scan_columns(spread(t.get(name)), name) for name in tables]
+    scans = [scan_columns(t.get(name), name) for name in tables]
     out = scans[0]
     for s in scans[1:]:
         out = out.unionByName(s)
@@ -49,31 +51,36 @@ def pii_scan_tables(spark: SparkSession, root: str, tables: Sequence[str] = SCAN
 
 def pii_scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents holding an email, IPv4 address or card number, per kind."""
-    docs = spread(Tables(spark, root).documents.select("text"))
+    docs = Tables(spark, root).documents.select("text")
     scan = scan_columns(docs, "documents", columns=["text"])
     return scan.where(F.col("matches") > 0).drop("non_null")
 
 
 def redact_text_pii(spark: SparkSession, root: str) -> DataFrame:
     """Each document with emails and IPv4 addresses replaced by placeholders."""
-    docs = spread(Tables(spark, root).documents.select("doc_id", "text"))
+    docs = Tables(spark, root).documents.select("doc_id", "text")
     text, count = redact("text")
     return docs.select("doc_id", text.alias("redacted_text"), count.alias("redactions"))
 
 
+def found_tags_path(spark: SparkSession, root: str, table: str) -> str:
+    """Where `scan_and_restrict_columns` records the tags it found in a table's columns."""
+    return work_dir(spark, "column_tags", path_token(root), table)
+
+
 def scan_and_restrict_columns(spark: SparkSession, root: str, table: str = "shop_users",
-                              min_share: float = 0.01, tags_out: list | None = None) -> DataFrame:
+                              min_share: float = 0.01, tags_out: str | None = None) -> DataFrame:
     """Scan a table's string columns, then publish it without the sensitive ones.
 
-    The per-column tags found are small (one row per column) and are
-    collected to decide the projection; they are also returned through
-    `tags_out` when a list is passed.
+    The tags found are written to `tags_out` (by default `found_tags_path`) as
+    (table_name, column_name, tag), replacing those of an earlier scan. They are
+    few, a row for each column and tag, and decide the projection.
     """
     df = Tables(spark, root).get(table)
-    found = sensitive_columns(scan_columns(spread(df), table), min_share).collect()
-    if tags_out is not None:
-        tags_out.extend((r["column_name"], list(r["tags"])) for r in found)
-    hidden = {r["column_name"] for r in found}
+    path = tags_out or found_tags_path(spark, root, table)
+    found = sensitive_columns(scan_columns(df, table), min_share)
+    replace_table(found.select(F.lit(table).alias("table_name"), "column_name", F.explode("tags").alias("tag")), path)
+    hidden = {r["column_name"] for r in spark.read.parquet(path).select("column_name").distinct().collect()}
     return df.select(*[c for c in df.columns if c not in hidden])
 
 
@@ -84,8 +91,7 @@ def mask_columns_by_role(spark: SparkSession, root: str, role: str = "analyst",
 
 
 def _keys(spark: SparkSession, enc_key: bytes | None, mac_key: bytes | None) -> tuple[bytes, bytes]:
-    if enc_key is None or mac_key is None:
-        enc_key, mac_key = sample_keys()
+    enc_key, mac_key = resolve_key(enc_key, ENC_KEY_VARIABLE), resolve_key(mac_key, MAC_KEY_VARIABLE)
     protect_keys(spark, enc_key, mac_key)
     return enc_key, mac_key
 

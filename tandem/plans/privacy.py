@@ -83,14 +83,15 @@ def _calendar_days(rng: TimeRange) -> list:
 
 
 def dp_tier_spend_by_day(spark: SparkSession, root: str, salt: str | None = None,
-                         range: TimeRange | None = None, epsilon: float = 1.0, max_days: int = 7,
+                         range: TimeRange | None = None, epsilon: float = 1.0, max_days: int | None = None,
                          seed: str | int | None = None) -> DataFrame:
     """Noisy daily customer counts and clamped spend per wallet tier over a month.
 
     Public groups are every UTC day of the range times the three tiers, so
-    every group appears. A matched email counts in one tier and in at most
-    `max_days` of its days (chosen by a seeded draw); its spend per day is
-    clamped to [0, 1000]. Noise scales with `max_days`.
+    every group appears. A matched email counts in one tier, on all its days; its
+    spend per day is clamped to [0, 1000]. Noise scales with the number of days. A lower
+    `max_days` gives less noise but counts each email on that many of its days only,
+    chosen by a seeded draw.
     """
     from tandem.functions.time import SEPTEMBER, utc_date
 
@@ -98,6 +99,8 @@ def dp_tier_spend_by_day(spark: SparkSession, root: str, salt: str | None = None
     salt = resolve_salt(spark, salt)
     rng = as_range(range, SEPTEMBER)
     seed = seed if seed is not None else fresh_seed()
+    days = _calendar_days(rng)
+    max_days = max_days or len(days)
     matched = _matched(t, salt, rng, ("account_tier",))
     orders = snapshot_orders(t.shop_orders.select("order_id", "user_id", "created_at"), rng).withColumn(
         "order_date", utc_date(spark, "created_at"))
@@ -108,7 +111,6 @@ def dp_tier_spend_by_day(spark: SparkSession, root: str, salt: str | None = None
         "hashed_email", "order_date", "account_tier", F.col("_spend").cast("double").alias("_spend"))
     per_unit = bound_groups_per_unit(rows, "hashed_email", ["order_date", "account_tier"], "_spend",
                                      max_days, seed)
-    days = _calendar_days(rng)
     groups = spark.createDataFrame([(d, tier) for d in days for tier in ACCOUNT_TIERS],
                                    "order_date date, account_tier string")
     return noisy_group_measures(per_unit, groups, ["order_date", "account_tier"], epsilon, max_days, seed,

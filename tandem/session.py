@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,38 +38,37 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _shared(spark: SparkSession, *keys: str) -> str | None:
+    """The first folder set among the session's settings; on a cluster, one must be."""
+    found = next(filter(None, (_conf(spark, key) for key in keys)), None)
+    own = f"{os.getcwd()}/spark-warehouse"  # Spark's default, on the driver's own disk
+    if (not found or found.removeprefix("file:") == own) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {' or '.join(keys)} to a folder that all executors share")
+    return found and found.rstrip("/")
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder under which jobs write their tables.
+    """Folder under which jobs write their tables: `spark.tandem.workDir`, else the warehouse folder.
 
-    `spark.tandem.workDir` if set, else the session's warehouse folder, which
-    on a cluster is shared storage.
+    The folder keeps its scheme, so it names the same file system on every machine.
     """
-    root = _conf(spark, WORK_DIR_KEY) or _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    root = root.rstrip("/")
-    if root.startswith("file:"):
-        root = "/" + root[len("file:"):].lstrip("/")
+    root = _shared(spark, WORK_DIR_KEY, "spark.sql.warehouse.dir") or "spark-warehouse"
     return "/".join([root, "tandem", *parts])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; set one under the work folder only if unset."""
-    current = spark.sparkContext.getCheckpointDir() or _conf(spark, "spark.checkpoint.dir")
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return spark.sparkContext.getCheckpointDir() or current
-    path = work_dir(spark, "checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    """The cluster's checkpoint folder, the same on every call; one under the work folder if unset."""
+    path = _shared(spark, "spark.checkpoint.dir", WORK_DIR_KEY, "spark.sql.warehouse.dir")
+    if not _conf(spark, "spark.checkpoint.dir"):
+        path = work_dir(spark, "checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
 
 
 def stream_checkpoint(spark: SparkSession, *parts: str) -> str:
-    """Checkpoint location of a streaming query, under the checkpoint folder."""
-    return "/".join([checkpoint_dir(spark).rstrip("/"), "streams", *parts])
-
-
-def run_id() -> str:
-    """A fresh identifier for folders that belong to one run only."""
-    return uuid.uuid4().hex[:12]
+    """Checkpoint location of a streaming query: always the same, so that a restart resumes it."""
+    return "/".join([checkpoint_dir(spark), "streams", *parts])
 
 
 def path_token(path: str) -> str:

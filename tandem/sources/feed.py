@@ -1,14 +1,15 @@
 """The wallet's JSON-lines payment feed: validation, typing, quarantine, de-duplication.
 
-Each feed row holds one line of text. A line is parsed three ways in the
-JVM, all with `from_json`: as a map (is it one JSON object?), as strings
-(is a field present and non-null?) and as the declared types (does the
-value fit?). A field that is present as text but missing from the typed
-parse did not fit its type. No Python runs per line.
+Each feed row holds one line of text. A line is parsed once, as the only item
+of a JSON array: so a second object or anything else after the first shows.
+Values keep their JSON types until they are checked against the declared ones.
+No Python runs per line.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,24 +33,18 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType(), False),
 ])
 
-_AS_TEXT = T.StructType([T.StructField(f, T.StringType(), True) for f in PAYMENT_FIELDS])
-_AS_TYPED = T.StructType([
-    T.StructField("order_id", T.LongType(), True),
-    T.StructField("provider_user_id", T.LongType(), True),
-    T.StructField("transaction_amount", T.DoubleType(), True),
-])
-_AS_MAP = T.MapType(T.StringType(), T.StringType())
-
 # A decimal number written as text, such as "27.30".
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # ISO 8601 date and time, T or a space between them, with Z or an offset.
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-               r"(Z|z|[+-][0-9]{2}:?[0-9]{2})$")
+               r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
 
 
 def _instant(text: Column) -> Column:
     """UTC instant of an ISO text with zone; NULL if it does not parse."""
-    iso = F.regexp_replace(F.regexp_replace(text, " ", "T"), "([+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    iso = F.regexp_replace(text, " ", "T")
+    iso = F.regexp_replace(iso, "(T.*[+-][0-9]{2}):?([0-9]{2})$", "$1:$2")
+    iso = F.regexp_replace(iso, "(T.*[+-][0-9]{2})$", "$1:00")
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(iso))
 
 
@@ -58,54 +53,42 @@ def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
     raw = F.col(line)
     trimmed = F.btrim(raw, F.lit(" \t\r\n"))
     blank = raw.isNull() | (F.length(trimmed) == 0)
-    as_map = F.from_json(raw, _AS_MAP)
-    as_text = F.from_json(raw, _AS_TEXT)
-    as_typed = F.from_json(raw, _AS_TYPED)
-    parsed = feed.select(
-        "*",
-        blank.alias("_blank"),
-        (as_map.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")).alias("_object"),
-        as_text.alias("_t"),
-        as_typed.alias("_y"),
-    )
-
-    def t(field: str) -> Column:
-        return F.col(f"_t.{field}")
-
-    def y(field: str) -> Column:
-        return F.col(f"_y.{field}")
-
-    amount_text = t("transaction_amount")
-    amount = F.coalesce(y("transaction_amount"),
-                        F.when(amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast("double")))
-    ts_text = t("transaction_timestamp")
-    ts = _instant(ts_text)
-    missing = F.lit(False)
-    for f in REQUIRED_FIELDS:
-        missing = missing | t(f).isNull()
-    bad_type = (
-        (t("order_id").isNotNull() & y("order_id").isNull())
-        | (t("provider_user_id").isNotNull() & y("provider_user_id").isNull())
-        | (amount_text.isNotNull() & amount.isNull())
-        | (ts_text.isNotNull() & ts.isNull())
-    )
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedFieldNames": "false"}
+    items = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<map<string,variant>>", strict)
+    parsed = feed.select("*", blank.alias("_blank"), items.alias("_items"))
+    fields = F.when(F.size("_items") == 1, F.col("_items")[0])
+    values = [fields[name].alias(name) for name in PAYMENT_FIELDS]
+    parsed = parsed.select(*feed.columns, "_blank", fields.isNotNull().alias("_object"), F.struct(*values).alias("_v"))
+
+    def value(field: str, json_types: str, spark_type: str) -> Column:
+        """The field's value if it has one of the JSON types."""
+        v = F.col(f"_v.{field}")
+        return F.when(F.schema_of_variant(v).rlike(f"^({json_types})"), F.try_variant_get(v, "$", spark_type))
+
+    def given(field: str) -> Column:
+        v = F.col(f"_v.{field}")
+        return v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(True))
+
+    amount_text = value("transaction_amount", "STRING", "string")
+    typed = {
+        "transaction_id": value("transaction_id", "STRING", "string"),
+        "order_id": value("order_id", "BIGINT", "bigint"),
+        "provider_user_id": value("provider_user_id", "BIGINT", "bigint"),
+        "transaction_amount": F.coalesce(
+            value("transaction_amount", "BIGINT|DOUBLE|FLOAT|DECIMAL", "double"),
+            F.when(amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast("double"))),
+        "transaction_timestamp": _instant(value("transaction_timestamp", "STRING", "string")),
+        "status": value("status", "STRING", "string"),
+    }
+    missing = reduce(Column.__or__, [~given(f) for f in REQUIRED_FIELDS])
+    bad_type = reduce(Column.__or__, [given(f) & typed[f].isNull() for f in PAYMENT_FIELDS])
     reason = (
         F.when(F.col("_blank"), F.lit(None))
         .when(~F.col("_object"), F.lit("malformed"))
         .when(missing, F.lit("missing_required"))
         .when(bad_type, F.lit("bad_type"))
     )
-    return parsed.select(
-        *feed.columns,
-        "_blank",
-        reason.alias("_reason"),
-        t("transaction_id").alias("transaction_id"),
-        y("order_id").alias("order_id"),
-        y("provider_user_id").alias("provider_user_id"),
-        amount.alias("transaction_amount"),
-        ts.alias("transaction_timestamp"),
-        t("status").alias("status"),
-    )
+    return parsed.select(*feed.columns, "_blank", reason.alias("_reason"), *[c.alias(f) for f, c in typed.items()])
 
 
 def good_payments(parsed: DataFrame) -> DataFrame:

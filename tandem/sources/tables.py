@@ -47,16 +47,3 @@ def register_views(spark: SparkSession, root: str, names: tuple[str, ...]) -> li
     for name in names:
         read_table(spark, root, name).createOrReplaceTempView(name)
     return list(names)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy row work over all cores when the scan yields fewer tasks.
-
-    A large table spans many files and splits, so this is a no-op at scale;
-    a single small file (one row group) would otherwise leave one task doing
-    all the regular-expression or cipher work.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tandem.sources.storage import path_exists
 from tandem.sources.tables import table_path
 
 
@@ -42,7 +41,3 @@ def run(query: StreamingQuery, timeout: float | None = None) -> None:
         raise TimeoutError(f"streaming query {query.name} did not finish")
     if query.exception() is not None:
         raise query.exception()
-
-
-def output_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

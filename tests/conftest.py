@@ -5,6 +5,10 @@ import pytest
 
 from tandem.session import build_session
 
+# Keys made up for the tests.
+os.environ["TANDEM_ENC_KEY"] = "0b" * 32
+os.environ["TANDEM_MAC_KEY"] = "0c" * 32
+
 
 def _data_dir() -> str:
     path = os.environ.get("TEST_DATA_DIR")
@@ -48,11 +52,10 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": f"{work}/warehouse",
             "spark.default.parallelism": "4",
+            "spark.tandem.secret.salt": "test-salt",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(f"{work}/checkpoints")
     yield session
     session.stop()
 

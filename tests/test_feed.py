@@ -9,7 +9,7 @@ from tandem.sources.feed import good_payments, parse_feed, quarantined
 from tandem.sources.tables import Tables
 
 UTC = dt.timezone.utc
-ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|z|[+-][0-9]{2}:?[0-9]{2})$")
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
 DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 
 
@@ -43,10 +43,9 @@ def py_parse(line):
         if not isinstance(ts, str) or not ISO.match(ts):
             return "bad_type", None
         ts = dt.datetime.fromisoformat(ts.replace("z", "Z").replace("Z", "+00:00")).astimezone(UTC)
-    tid = obj["transaction_id"]
-    tid = tid if isinstance(tid, str) else json.dumps(tid)
-    status = obj.get("status")
-    status = status if status is None or isinstance(status, str) else json.dumps(status)
+    tid, status = obj["transaction_id"], obj.get("status")
+    if not isinstance(tid, str) or not (status is None or isinstance(status, str)):
+        return "bad_type", None
     return None, (tid, obj["order_id"], obj["provider_user_id"], amount, ts, status)
 
 
@@ -149,3 +148,24 @@ def test_feed_lateness_matches_python(spark, sf001):
         g = got[day]
         assert (g.lines, g.late_lines, g.redelivered) == (lines, late, again)
         assert (g.max_delay_hours is None and mx is None) or abs(g.max_delay_hours - mx) < 1e-6
+
+
+def test_lines_that_are_almost_right(spark):
+    """Made-up lines with one fault each, and the reasons written by hand."""
+    good = '{"transaction_id":"t","order_id":1,"provider_user_id":2'
+    lines = {
+        good + "} " + good + "}": "malformed",
+        good + "}, " + good + "}": "malformed",
+        good + "} and more": "malformed",
+        "{'transaction_id':'t','order_id':1,'provider_user_id':2}": "malformed",
+        good + ',"transaction_amount":NaN}': "malformed",
+        good + ',"transaction_amount":"NaN"}': "bad_type",
+        good + ',"transaction_amount":"Infinity"}': "bad_type",
+        '{"transaction_id":7,"order_id":1,"provider_user_id":2}': "bad_type",
+        good + ',"status":{"a":1}}': "bad_type",
+        good + ',"transaction_timestamp":"2025-09-01T10:00:00+02"}': None,
+        good + ',"transaction_amount":"27.30"}': None,
+    }
+    rows = parse_feed(_feed(spark, list(lines))).orderBy("line_no").collect()
+    assert {r.line: r._reason for r in rows} == lines
+    assert rows[-2].transaction_timestamp.astimezone(UTC).hour in (8, 10) and rows[-1].transaction_amount == 27.3

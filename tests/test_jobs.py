@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tandem.operators.policy import PolicyError, Shared, provider_users_policy, restricted_join, sample_listing_policy
+from tandem.operators.policy import PolicyError, Shared, provider_users_policy, restricted_join
 from tandem.operators.sharing import share_provider_users
 from tandem.plans import cleanroom, identity, provisioning
 from tandem.sources.tables import Tables
@@ -86,14 +86,9 @@ def test_tvf_counts_equal_stored_hash_counts(spark, data_dir):
     assert a == b and a
 
 
-def test_sample_listing_entry_rows(spark, sf0001):
-    from tandem.functions.time import SEPTEMBER
-
-    out = cleanroom.customer_segmentation(spark, sf0001, range=SEPTEMBER, threshold=10,
-                                          listing=sample_listing_policy(10))
-    assert out.count() > 0
+def test_threshold_cannot_be_lowered(spark, sf0001):
     with pytest.raises(PolicyError):
-        cleanroom.customer_segmentation(spark, sf0001, range=SEPTEMBER, threshold=10)
+        cleanroom.customer_segmentation(spark, sf0001, threshold=10)
 
 
 def test_payments_join_only_on_order_id(spark, sf001):

@@ -138,11 +138,11 @@ def test_redaction_law_and_counts(spark, sf001):
         assert not PY_EMAIL.search(row.r) and not PY_IPV4.search(row.r)
 
 
-def test_scan_and_restrict_reports_tags(spark, sf001):
-    found = []
-    out = governance.scan_and_restrict_columns(spark, sf001, tags_out=found)
-    assert "email" not in out.columns and len(out.columns) == 14
-    assert found == [("email", ["EMAIL_ADDRESS"])]
+def test_scan_and_restrict_reports_tags(spark, sf001, scratch):
+    out = governance.scan_and_restrict_columns(spark, sf001, tags_out=f"{scratch}/tags")
+    assert "email" not in out.columns and "country" in out.columns
+    tags = spark.read.parquet(f"{scratch}/tags").collect()
+    assert [tuple(r) for r in tags] == [("shop_users", "email", "EMAIL_ADDRESS")]
 
 
 def test_scan_columns_reports_zero_matches(spark):
