@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tandem.llm.common import stored, utf8
 
 # Documents are handled in blocks of about this many bytes of text, and n-grams in as many buckets.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 # One training document in this many is kept from the counts to learn the weights.
 DELETED = 10
 END = b""  # no word is empty
@@ -40,7 +40,7 @@ class Block:
         pairs = (before ^ (before >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[self.tokens]
         pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         pairs, pair_of = np.unique(pairs, return_inverse=True)
-        both = np.concatenate([words, pairs])
+        both = np.concatenate([words, pairs]) >> np.uint64(8)
         order = np.argsort(both, kind="stable")
         self.hashes = both[order]
         place = np.empty_like(order)
@@ -54,12 +54,13 @@ class Block:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Sorted numbers byte by byte, highest first: neighbours then compress well."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted 56-bit numbers byte by byte, highest first: neighbours then compress well."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 1:].T.tobytes()
 
 
 def _values(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+    digits = np.frombuffer(planes, np.uint8).reshape(7, -1).T
+    return np.pad(digits, ((0, 0), (1, 0))).view(">u8").ravel().astype(np.uint64)
 
 
 def _pack(counts: np.ndarray) -> bytes:
@@ -76,7 +77,7 @@ def _unpack(data: bytes, size: int) -> np.ndarray:
 
 def _ask(buckets: int):
     """Send a block's hashes and their counts to the buckets that add them up."""
-    bounds = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
+    bounds = np.array([(i << 56) // buckets for i in range(buckets)], np.uint64)
 
     def ask(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         block, part = Block(table["text"]), np.array(table["part"])
