@@ -60,7 +60,7 @@ def _planes(values: np.ndarray) -> bytes:
 
 def _values(planes: bytes) -> np.ndarray:
     digits = np.frombuffer(planes, np.uint8).reshape(7, -1).T
-    return np.pad(digits, ((0, 0), (1, 0))).view(">u8").ravel().astype(np.uint64)
+    return np.ascontiguousarray(np.pad(digits, ((0, 0), (1, 0)))).view(">u8").ravel().astype(np.uint64)
 
 
 def _pack(counts: np.ndarray) -> bytes:

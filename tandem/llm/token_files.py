@@ -76,7 +76,7 @@ class EliasFano:
     def all(self) -> np.ndarray:
         """All values, as unsigned 64-bit integers."""
         high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.count)
-        bits = np.unpackbits(self.low, bitorder="little")[:self.count * self.low_bits].reshape(self.count, -1)
+        bits = np.unpackbits(self.low, bitorder="little")[:self.count * self.low_bits].reshape(self.count, self.low_bits)
         low = bits.astype(np.uint64) @ (np.uint64(1) << np.arange(self.low_bits, dtype=np.uint64))
         return high.astype(np.uint64) << np.uint64(self.low_bits) | low.reshape(-1).astype(np.uint64)
 

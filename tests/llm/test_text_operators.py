@@ -120,7 +120,15 @@ def test_mix_takes_what_sources_should_give(spark, docs):
         shares[r.s] += r.copies * r.n
     targets = {r.s: r.target for r in out.collect()}
     assert targets[None] == 0 and abs(sum(targets.values()) - 1.5 * total) < 1
-    assert targets["s0"] == targets["s3"] and all(t <= 2 * total / 4 * 1.01 for t in targets.values())
+    sizes = {r.s: r.source_size for r in out.collect()}
+    weights, full = {"s0": 3, "s1": 1, "s2": 2, "s3": 3, None: 1}, set()
+    while True:  # fill sources until none is above twice its size
+        rest = (1.5 * total - sum(2 * sizes[s] for s in full)) / sum(w for s, w in weights.items() if s not in full)
+        more = {s for s, w in weights.items() if s not in full and w * rest > 2 * sizes[s]}
+        if not more:
+            break
+        full |= more
+    assert all(abs(targets[s] - (2 * sizes[s] if s in full else w * rest)) < 1e-6 for s, w in weights.items())
     assert all(abs(shares[s] - targets[s]) <= 30 for s in ("s0", "s1", "s2", "s3"))
     again = mixing.with_copies(rows.repartition(7), "s", "n", "k")
     assert sorted(map(str, again.collect())) == sorted(map(str, out.collect()))
