@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,13 @@ class Pieces:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def loaded(model_file: str) -> tuple[Pieces, WordCache]:
+    """A model's pieces and segmented parts; a Python worker keeps them for its next tasks."""
+    pieces = Pieces(model_file)
+    return pieces, pieces.cache()
+
+
 def normal(text: str) -> str:
     """A text as the pieces see it: a space before it, and all spaces visible."""
     return (" " + text).replace(" ", SPACE) if text else ""
@@ -173,8 +181,7 @@ def _lists(ids: list[np.ndarray]) -> pa.Array:
 def _short(model_file: str, text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(model_file)
-        cache = pieces.cache()
+        pieces, cache = loaded(model_file)
         for batch in texts:
             yield _lists([cache.ids_of(pieces.atoms.findall(normal(t.as_py()))) for t in batch])
 
@@ -193,7 +200,7 @@ def _giant(docs: DataFrame, model_file: str, text: str, chunk: int) -> DataFrame
                         "row": row, "at": at // chunk, "size": min(chunk, len(full) - at), "part": full[at:at + chunk + 64]}])
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces, _ = loaded(model_file)
         for batch in batches:
             for r in batch.to_pylist():
                 part = r["part"][:r["size"] + pieces.longest - 1]
@@ -208,8 +215,7 @@ def _giant(docs: DataFrame, model_file: str, text: str, chunk: int) -> DataFrame
                          "enters": pa.array(found[:-1], pa.int32()), "leaves": pa.array(found[1:], pa.int32())})
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
-        cache = pieces.cache()
+        pieces, cache = loaded(model_file)
         for batch in batches:
             for r in batch.to_pylist():
                 own = r["part"][r["enters"]:r["size"] + r["leaves"]]
@@ -246,7 +252,7 @@ def decode(ids: str, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(model_file)
+        pieces, _ = loaded(model_file)
         for batch in batches:
             yield pa.array([pieces.decode(x.values.to_pylist() if x.is_valid else []) for x in batch], pa.string())
 

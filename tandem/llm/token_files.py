@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -139,10 +141,22 @@ class TokenFile:
         return np.frombuffer(self.source.read_at((end - start) * width, start * width), self.dtype)
 
 
+# A comma or full stop after a letter or digit, at the end of a word: the tokenizer never merges it
+# with what is before, so it is looked up as a word of its own.
+_STOPS = re.compile(rb"([0-9A-Za-z])([.,])(?=[\x20\x09-\x0D]|\Z)")
+
+
+def parts_of(text: bytes) -> list[bytes]:
+    """The words of a text, with their last commas and full stops apart."""
+    return _STOPS.sub(rb"\1 \2", text).split()
+
+
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> tuple[WordCache, str]:
     """An encoder of words as UTF-8 bytes, and the width of its ids.
 
-    The tokenizer drops white space and never merges across it, so a text's ids are those of its words.
+    The tokenizer drops white space and never merges across it, so a text's ids are those
+    of its words. A Python worker keeps the encoder, and what it has learned, for its next tasks.
     """
     from tokenizers import Tokenizer
 
@@ -178,7 +192,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, key: st
             out = TokenFileWriter(sink, dtype)
             for batch in batches:
                 for k, t in zip(batch.column("key"), batch.column("text")):
-                    out.add(k.as_py(), np.append(cache.ids_of(t.as_py().split()), np.uint32(end_id)))
+                    out.add(k.as_py(), np.append(cache.ids_of(parts_of(t.as_py())), np.uint32(end_id)))
             out.finish()
         path = f"{root}/part-{part:06d}.tok"
         store.move(own, path)

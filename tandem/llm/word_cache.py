@@ -14,7 +14,7 @@ class WordCache(dict):
     distinct words the cache starts afresh, so memory stays bounded; results are the same.
     """
 
-    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], dtype: type, limit: int = 700_000) -> None:
+    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], dtype: type, limit: int = 1_500_000) -> None:
         self.encode, self.limit, self.dtype = encode, limit, dtype
         self.reset()
 
