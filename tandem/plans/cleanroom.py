@@ -7,6 +7,8 @@ query that breaks a rule fails while its plan is built.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,6 +204,18 @@ def overlap_size(spark: SparkSession, root: str, salt: str | None = None,
     return out.df
 
 
+def salt_rotation_overlap(spark: SparkSession, root: str, old_salt: str | None = None, new_salt: str | None = None,
+                          threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Shared customers counted under the old salt and after every hash was remade with a new one.
+
+    The counts are equal unless a rotation loses matches. Without `new_salt`, a random one is tried.
+    No row if either count is below the threshold.
+    """
+    before = overlap_size(spark, root, old_salt, threshold).toDF("overlap_before")
+    after = overlap_size(spark, root, new_salt or secrets.token_hex(16), threshold).toDF("overlap_after")
+    return before.withColumn("row", F.lit(1)).join(after.withColumn("row", F.lit(1)), "row").drop("row")
+
+
 def customer_overlap_list(spark: SparkSession, root: str, salt: str | None = None,
                           accounts: Shared | None = None) -> DataFrame:
     """Hashed emails of customers held by both parties, through an open exchange.

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.functions.secrets import resolve_salt
-from tandem.functions.time import TRAINING_DAY, TimeRange, as_range
+from tandem.functions.secrets import protect, resolve_salt
+from tandem.functions.time import SEPTEMBER, TRAINING_DAY, TimeRange, as_range
 from tandem.operators.analyses import AMOUNT_DECIMAL, match_accounts, spend_per_customer
 from tandem.operators.derive import ACCOUNT_TIERS
 from tandem.operators.dp import (
     bound_groups_per_unit,
     fresh_seed,
+    laplace,
     noisy_counts_and_sums,
     noisy_group_measures,
     one_group_per_unit,
@@ -61,6 +62,41 @@ def dp_customer_segmentation(spark: SparkSession, root: str, salt: str | None =
     return noisy_counts_and_sums(per_unit, groups, "account_tier", epsilon, seed, with_sum=SPEND_BOUNDS)
 
 
+def dp_average_payment(spark: SparkSession, root: str, salt: str | None = None, range: TimeRange | None = None,
+                       epsilon: float = 1.0, seed: str | int | None = None) -> DataFrame:
+    """Noisy number of shared customers and noisy average payment per wallet tier, each customer weighing the same.
+
+    A customer is a matched email with a payment; it counts in one tier, with the mean of
+    its payments clamped to SPEND_BOUNDS. One customer moves the count by 1 and the
+    sum of distances from the middle of the bounds by half their width at most; each gets
+    half of epsilon.
+    """
+    if epsilon <= 0:
+        raise ValueError("epsilon must be positive")
+    t = Tables(spark, root)
+    salt = resolve_salt(spark, salt)
+    rng = as_range(range, SEPTEMBER)
+    seed = fresh_seed() if seed is None else seed
+    protect(spark, str(seed))
+    orders = snapshot_orders(t.shop_orders.select("order_id", "user_id", "created_at"), rng)
+    spend = spend_per_customer(orders, share_transactions(t.wallet_transactions))
+    joined = restricted_join(_matched(t, salt, rng, ("account_tier",)), spend, [("id", "user_id")]).df
+    by_tier = joined.where("_payments > 0 and account_tier is not null").groupBy("hashed_email", "account_tier").agg(
+        (F.sum("_spend").cast("double") / F.sum("_payments")).alias("mean"))
+    units = by_tier.groupBy("hashed_email").agg(F.min(F.struct("account_tier", "mean")).alias("u")).select("u.*")
+    low, high = SPEND_BOUNDS
+    middle = (low + high) / 2
+    value = F.least(F.greatest("mean", F.lit(low)), F.lit(high))
+    exact = units.groupBy("account_tier").agg(F.count("*").alias("n"), F.sum(value - middle).alias("off"))
+    out = public_groups(spark, "account_tier", ACCOUNT_TIERS, "string").join(exact, "account_tier", "left")
+    tier = F.col("account_tier")
+    count = F.coalesce("n", F.lit(0)) + laplace(2 / epsilon, tier, seed, "dp-count")
+    off = F.coalesce("off", F.lit(0.0)) + laplace(2 * (high - middle) / epsilon, tier, seed, "dp-mean")
+    mean = middle + off / F.greatest(F.lit(1.0), count)
+    return out.select("account_tier", count.alias("noisy_customers"),
+                      F.least(F.greatest(mean, F.lit(low)), F.lit(high)).alias("noisy_average_payment"))
+
+
 def dp_verified_user_counts(spark: SparkSession, root: str, salt: str | None = None,
                             range: TimeRange | None = None, epsilon: float = 1.0,
                             seed: str | int | None = None) -> DataFrame:
@@ -93,7 +129,7 @@ def dp_tier_spend_by_day(spark: SparkSession, root: str, salt: str | None = None
     `max_days` gives less noise but counts each email on that many of its days only,
     chosen by a seeded draw.
     """
-    from tandem.functions.time import SEPTEMBER, utc_date
+    from tandem.functions.time import utc_date
 
     t = Tables(spark, root)
     salt = resolve_salt(spark, salt)

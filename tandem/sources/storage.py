@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Materialise a query at `path`, replacing earlier contents.
 
@@ -46,8 +49,8 @@ def write_typed_table(df: DataFrame, path: str, schema: T.StructType, table: str
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write rows as JSON lines, replacing earlier contents."""
-    df.write.mode("overwrite").json(path)
+    """Write rows as JSON lines, replacing earlier contents; timestamps keep their microseconds."""
+    df.write.mode("overwrite").option("timestampFormat", MICROSECONDS).json(path)
 
 
 def load_json_lines(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
@@ -55,7 +58,7 @@ def load_json_lines(spark: SparkSession, path: str, schema: T.StructType, table:
 
     An empty folder loads as an empty table.
     """
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    df = spark.read.schema(schema).option("mode", "FAILFAST").option("timestampFormat", MICROSECONDS).json(path)
     required = [f.name for f in schema.fields if not f.nullable]
     return require_fields(df, required, table)
 
@@ -96,6 +99,12 @@ def latest_version(spark: SparkSession, table_root: str) -> tuple[int, str] | No
     return versions[-1] if versions else None
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
