@@ -177,6 +177,22 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, limit: int =
     return cells.mapInArrow(_compare(max_bits), "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """Key, hash of the text and fingerprint of every row, and `first`, the same key and hash of its group's first row.
+
+    Rows are in order of key, then hash; null keys come last.
+    """
+    rows = stored(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"),
+                              fingerprints(docs, text, shingle_words).alias("fingerprint")), "fingerprints")
+    order = F.struct(F.col("key").isNull().alias("unnamed"), "key", "hash")
+    first = stored(rows.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct-fingerprints")
+    groups = connected_components(fingerprint_links(first, max_bits)).withColumnRenamed("node", "fingerprint")
+    named = first.join(groups, "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    names = named.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(named.drop("first").join(names, "component").drop("component"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most `max_bits` differing bits.
@@ -186,26 +202,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     fingerprint zero and are grouped like any other; a null key belongs to its
     group but never names it; repeated rows share a group. Other columns are not read.
     """
-    rows = stored(docs.select(F.col(key).alias("key"), fingerprints(docs, text, shingle_words).alias("fingerprint")),
-                  "fingerprints")
-    first = stored(rows.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(first, max_bits)).withColumnRenamed("node", "fingerprint")
-    named = first.join(groups, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    names = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    member = named.join(names, "component").select("fingerprint", "component_id")
-    return rows.join(member, "fingerprint").select(
-        F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, key, text, shingle_words, max_bits).select(
+        F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.key").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Keep the document with the smallest key of each group of near duplicates, with all its columns.
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one document of each group of near duplicates, the one with the smallest key, with all its columns.
 
-    Rows are told apart by key: repeated rows of a kept key stay, and rows with a null key stay.
+    Rows are told apart by key and text: a key that several texts share stands for
+    several documents, and only rows that repeat both key and text stay or go together.
     """
-    groups = near_duplicates(docs, key, text, **options)
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(gone, key, "left_anti")
+    groups = _grouped(docs, key, text, shingle_words, max_bits)
+    stays = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("hash") == F.col("first.hash"))
+    gone = groups.where(~stays).select(F.col("key").alias("_gone_key"), F.col("hash").alias("_gone_hash")).distinct()
+    return docs.join(gone, docs[key].eqNullSafe(F.col("_gone_key")) & (F.xxhash64(docs[text]) == F.col("_gone_hash")), "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

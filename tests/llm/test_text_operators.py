@@ -79,6 +79,15 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
         assert r.component_id == min(x.doc_id for x in got if x.doc_id is not None and int(x.fingerprint, 16) in near)
 
 
+def test_one_document_of_each_near_group_stays(spark):
+    """Keys that repeat with another text must not take the whole group of that text with them."""
+    rows = [(1, prose(1, 40)), (5, prose(1, 40)), (5, prose(2, 40)), (7, prose(2, 40)), (None, prose(3, 40)),
+            (None, prose(3, 40).upper()), (8, None), (9, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == sorted(
+        [(0, prose(3, 40)), (1, prose(1, 40)), (5, prose(2, 40)), (8, "")])
+
+
 @pytest.mark.parametrize("limit", [1 << 16, 20])  # the lower one splits anchors into blocks
 def test_fingerprint_links_find_every_close_pair(spark, limit):
     draw = random.Random(3)
