@@ -44,7 +44,19 @@ def shared_emails(latest_users: DataFrame) -> DataFrame:
     )
 
 
-def missing_reference(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose reference matches no parent row; a NULL reference counts too."""
-    parents = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    return child.join(parents, fk, "left_anti")
+def missing_references(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """References of child rows that match no parent row, NULL included, each with its number of `rows`.
+
+    Rows are counted per reference before the join, so one that very many rows share is a single row there.
+    """
+    return child.groupBy(fk).agg(F.count(F.lit(1)).alias("rows")).join(
+        parent.select(F.col(pk).alias(fk)).distinct(), fk, "left_anti")
+
+
+def count_unlinked(child: DataFrame, fk: str, parent: DataFrame, pk: str, key: str | None = None) -> DataFrame:
+    """Number of child rows, or of distinct values of `key`, whose reference matches no parent row."""
+    missing = missing_references(child, fk, parent, pk)
+    if key is None:
+        return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)))
+    lost = missing.select(F.col(fk).alias("_missing"))
+    return child.join(lost, F.col(fk).eqNullSafe(F.col("_missing")), "left_semi").agg(F.count_distinct(key))

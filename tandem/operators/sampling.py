@@ -29,8 +29,8 @@ def global_rank(
     """Add `name` = 1-based row number in (draw, key) order over the whole frame.
 
     `draw_col` must be a 32-bit non-negative integer; `key_col` breaks ties.
-    The per-bucket counts come from the same shuffle as the ranking (Spark
-    reuses the exchange), so the input is scanned once.
+    The input is read twice, for the per-bucket counts and for the ranks: pass
+    a stored table if it is costly to compute.
     """
     key = F.col(key_col) if isinstance(key_col, str) else key_col
     shift = DRAW_BITS - bits

@@ -6,6 +6,9 @@ folder (`tandem.session.work_dir`), one subfolder per input root.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from tandem.operators.snapshot import (
     snapshot_users,
 )
 from tandem.session import checkpoint_dir, path_token, work_dir
-from tandem.sources.storage import replace_table, row_counts, write_typed_table
+from tandem.sources.storage import replace_table, row_counts, write_typed_table, written_once
 from tandem.sources.tables import Tables
 
 
@@ -67,8 +70,12 @@ def base_order_totals(spark: SparkSession, root: str, range: TimeRange | None =
 
 def exact_half_sample(spark: SparkSession, root: str, range: TimeRange | None = None,
                       fraction: float = 0.5, seed: int | str = 42) -> DataFrame:
-    """Exactly floor(n * fraction) of the live base orders, repeatably."""
-    return exact_sample(base_order_totals(spark, root, range), "order_id", fraction, seed)
+    """Exactly floor(n * fraction) of the live base orders, repeatably.
+
+    Ranking reads the orders twice, so they are checkpointed: the raw tables are scanned once.
+    """
+    checkpoint_dir(spark)
+    return exact_sample(base_order_totals(spark, root, range).checkpoint(), "order_id", fraction, seed)
 
 
 def dense_provider_ids(spark: SparkSession, root: str, seed: int | str = 42) -> DataFrame:
@@ -78,27 +85,34 @@ def dense_provider_ids(spark: SparkSession, root: str, seed: int | str = 42) ->
     return dense_ids(latest, "email", name="dense_id", seed=seed).select("email", "dense_id")
 
 
+@contextmanager
+def _drawn_orders(spark: SparkSession, base: DataFrame, seed: int | str) -> Iterator[DataFrame]:
+    """The random half of the base orders. Both are written once and removed when the block ends."""
+    with written_once(base, "base-orders") as orders:
+        with written_once(draw_orders(spark.read.parquet(orders), seed), "drawn-orders") as drawn:
+            yield spark.read.parquet(drawn)
+
+
 def write_provider_tables(spark: SparkSession, root: str, rng: TimeRange, out: str, suffix: str = "",
                           seed: int | str = 42, snapshot: dict[str, str] | None = None) -> dict[str, str]:
-    """Draw once, checkpoint the draw, and write provider_users then transactions.
+    """Draw once, and write provider_users then transactions from the draw.
 
     With `snapshot` (paths of a written merchant snapshot of the same range)
     the base orders come from those small tables instead of the raw ones,
     so the raw tables are scanned once per range.
     """
-    checkpoint_dir(spark)
     if snapshot:
         base = _base_order_totals(spark.read.parquet(snapshot["orders"]), spark.read.parquet(snapshot["order_items"]),
                                   spark.read.parquet(snapshot["users"]), rng)
     else:
         base = base_order_totals(spark, root, rng)
-    drawn = draw_orders(base.checkpoint(), seed).checkpoint()
     paths = {"provider_users": f"{out}/provider_users{suffix}", "transactions": f"{out}/transactions{suffix}"}
-    write_typed_table(provider_users(drawn, seed), paths["provider_users"], PROVIDER_USERS_SCHEMA,
-                      "provider_users")
-    accounts = spark.read.parquet(paths["provider_users"])
-    write_typed_table(provider_transactions(drawn, accounts, seed), paths["transactions"], TRANSACTIONS_SCHEMA,
-                      "transactions")
+    with _drawn_orders(spark, base, seed) as drawn:
+        write_typed_table(provider_users(drawn, seed), paths["provider_users"], PROVIDER_USERS_SCHEMA,
+                          "provider_users")
+        accounts = spark.read.parquet(paths["provider_users"])
+        write_typed_table(provider_transactions(drawn, accounts, seed), paths["transactions"], TRANSACTIONS_SCHEMA,
+                          "transactions")
     return paths
 
 
@@ -107,32 +121,23 @@ def derive_provider_users(spark: SparkSession, root: str, range: TimeRange | Non
     """Stand-in wallet accounts, one per distinct email of the drawn live orders; written.
 
     Only this table is written; the draw is repeatable, so the payments job
-    derives the same accounts from the same draw. The base orders are read
-    twice by the draw (bucket counts and ranks) and the draw several times
-    (ranking, accounts), so each is checkpointed once to the cluster's
-    checkpoint folder, which also cuts their lineage.
+    derives the same accounts from the same draw.
     """
     rng = as_range(range, TRAINING_DAY)
     path = f"{_out(spark, root, out, 'provider', rng.label())}/provider_users"
-    checkpoint_dir(spark)
-    drawn = draw_orders(base_order_totals(spark, root, rng).checkpoint(), seed).checkpoint()
-    write_typed_table(provider_users(drawn, seed), path, PROVIDER_USERS_SCHEMA, "provider_users")
+    with _drawn_orders(spark, base_order_totals(spark, root, rng), seed) as drawn:
+        write_typed_table(provider_users(drawn, seed), path, PROVIDER_USERS_SCHEMA, "provider_users")
     return spark.read.parquet(path)
 
 
 def derive_provider_transactions(spark: SparkSession, root: str, range: TimeRange | None = None,
                                  seed: int | str = 42, out: str | None = None) -> DataFrame:
-    """Stand-in wallet payments, one per drawn live order with an email; written.
-
-    The draw feeds both the accounts and the payments, so it is checkpointed
-    once to the cluster's checkpoint folder.
-    """
+    """Stand-in wallet payments, one per drawn live order with an email; written."""
     rng = as_range(range, TRAINING_DAY)
     path = f"{_out(spark, root, out, 'provider', rng.label())}/transactions"
-    checkpoint_dir(spark)
-    drawn = draw_orders(base_order_totals(spark, root, rng).checkpoint(), seed).checkpoint()
-    accounts = provider_users(drawn, seed)
-    write_typed_table(provider_transactions(drawn, accounts, seed), path, TRANSACTIONS_SCHEMA, "transactions")
+    with _drawn_orders(spark, base_order_totals(spark, root, rng), seed) as drawn:
+        accounts = provider_users(drawn, seed)
+        write_typed_table(provider_transactions(drawn, accounts, seed), path, TRANSACTIONS_SCHEMA, "transactions")
     return spark.read.parquet(path)
 
 

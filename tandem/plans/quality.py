@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.functions.time import INFERENCE_DAY, TRAINING_DAY, TimeRange, as_range
-from tandem.operators.quality import duplicate_records, missing_reference, shared_emails
+from tandem.operators.quality import count_unlinked, duplicate_records, shared_emails
 from tandem.operators.snapshot import latest_per_key
 from tandem.sources.tables import Tables
 
@@ -36,18 +36,12 @@ def orphan_report(spark: SparkSession, root: str) -> DataFrame:
     accounts = t.wallet_users.select("provider_user_id")
     payments = t.wallet_transactions.select("transaction_id", "order_id", "provider_user_id")
     checks = [
-        ("items_without_order",
-         missing_reference(items, "order_id", orders, "order_id").agg(F.count_distinct("id"))),
-        ("orders_without_items",
-         orders.join(items.select("order_id").where(F.col("order_id").isNotNull()).distinct(), "order_id",
-                     "left_anti").agg(F.count(F.lit(1)))),
-        ("orders_without_customer",
-         missing_reference(orders, "user_id", users, "id").agg(F.count(F.lit(1)))),
+        ("items_without_order", count_unlinked(items, "order_id", orders, "order_id", "id")),
+        ("orders_without_items", count_unlinked(orders, "order_id", items, "order_id")),
+        ("orders_without_customer", count_unlinked(orders, "user_id", users, "id")),
         ("payments_without_account",
-         missing_reference(payments, "provider_user_id", accounts, "provider_user_id")
-         .agg(F.count_distinct("transaction_id"))),
-        ("payments_for_other_orders",
-         missing_reference(payments, "order_id", orders, "order_id").agg(F.count_distinct("transaction_id"))),
+         count_unlinked(payments, "provider_user_id", accounts, "provider_user_id", "transaction_id")),
+        ("payments_for_other_orders", count_unlinked(payments, "order_id", orders, "order_id", "transaction_id")),
     ]
     frames = [df.select(F.lit(name).alias("check_name"), F.col(df.columns[0]).cast("bigint").alias("violations"))
               for name, df in checks]

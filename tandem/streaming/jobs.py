@@ -28,7 +28,7 @@ from tandem.operators.snapshot import snapshot_orders
 from tandem.plans.common import merchant_customers
 from tandem.session import path_token, stream_checkpoint, work_dir
 from tandem.sources.feed import PAYMENT_FIELDS, parse_feed
-from tandem.sources.storage import latest_version
+from tandem.sources.storage import latest_version, written_once
 from tandem.sources.tables import Tables
 from tandem.streaming.sources import run, stream_table
 
@@ -97,11 +97,12 @@ def stream_customer_segmentation(spark: SparkSession, root: str, salt: str | Non
     """Tier segmentation kept current as payments stream in.
 
     Payments are de-duplicated on transaction_id, joined to the fixed
-    snapshot orders and matched customers, and summed per (tier, customer,
-    unit) in Spark's checkpointed state. Each batch turns that state into
-    the per-tier result with the threshold applied and writes it as a new
-    version; readers take the newest complete version, so no group under
-    the threshold is ever visible.
+    snapshot orders and summed per customer in Spark's checkpointed state, so
+    a customer with very many payments is summed before it meets a join.
+    Customers are matched to accounts once a run. Each batch joins the sums
+    to the matches, applies the threshold and writes the per-tier result as
+    a new version; readers take the newest complete version, so no group
+    under the threshold is ever visible.
     """
     if threshold < DEFAULT_THRESHOLD:
         raise PolicyError(f"threshold {threshold} is below the minimum of {DEFAULT_THRESHOLD}")
@@ -117,16 +118,14 @@ def stream_customer_segmentation(spark: SparkSession, root: str, salt: str | Non
     payments = share_transactions(stream_table(spark, root, "wallet_transactions"))
     paid = restricted_join(orders, payments, "order_id").df
     fresh = paid.dropDuplicates(["transaction_id"])
-    state = (
-        fresh.join(matched, fresh["user_id"] == matched["id"], "inner")
-        .groupBy("account_tier", "id", "hashed_email")
-        .agg(F.sum(F.col("transaction_amount").cast(AMOUNT_DECIMAL)).alias("_spend"),
-             F.count("transaction_amount").alias("_payments"))
-    )
+    state = fresh.groupBy("user_id").agg(
+        F.sum(F.col("transaction_amount").cast(AMOUNT_DECIMAL)).alias("_spend"),
+        F.count("transaction_amount").alias("_payments"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         result = (
-            batch.groupBy("account_tier")
+            batch.join(batch.sparkSession.read.parquet(matches), F.col("user_id") == F.col("id"))
+            .groupBy("account_tier")
             .agg(F.try_divide(F.sum("_spend").cast("double"), F.sum("_payments").cast("double"))
                  .alias("average_order_value"),
                  F.count_distinct("id").alias("number_of_customers"),
@@ -136,10 +135,11 @@ def stream_customer_segmentation(spark: SparkSession, root: str, salt: str | Non
         )
         result.coalesce(1).write.mode("overwrite").parquet(f"{out}/v={batch_id}")
 
-    query = (state.writeStream.queryName("stream_customer_segmentation").outputMode("complete")
-             .foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
-             .start())
-    run(query)
+    with written_once(matched, "matched-customers") as matches:
+        query = (state.writeStream.queryName("stream_customer_segmentation").outputMode("complete")
+                 .foreachBatch(publish).option("checkpointLocation", checkpoint)
+                 .trigger(**(trigger or AVAILABLE_NOW)).start())
+        run(query)
     latest = latest_version(spark, out)
     if latest is None:
         return spark.createDataFrame([], "account_tier string, average_order_value double, "
