@@ -254,7 +254,7 @@ def decode(ids: str, model_file: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, _ = loaded(model_file)
         for batch in batches:
-            yield pa.array([pieces.decode(x.values.to_pylist() if x.is_valid else []) for x in batch], pa.string())
+            yield pa.array([pieces.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in batch], pa.string())
 
     return run(F.col(ids))
 
