@@ -76,15 +76,19 @@ def _unpack(data: bytes, size: int) -> np.ndarray:
 
 
 def _ask(buckets: int):
-    """Send a block's hashes and their counts to the buckets that add them up."""
-    bounds = np.array([(i << 56) // buckets for i in range(buckets)], np.uint64)
+    """Send a block's hashes and their counts to the buckets that add them up.
+
+    A bucket is a range of hashes. Only buckets that the block has hashes for get a row,
+    so there are never more rows than distinct n-grams, however many blocks there are.
+    """
 
     def ask(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         block, part = Block(table["text"]), np.array(table["part"])
-        starts = np.append(np.searchsorted(block.hashes, bounds), len(block.hashes))
+        bucket_of = (block.hashes >> np.uint64(24)) * np.uint64(buckets) >> np.uint64(32)
+        used, starts = np.unique(bucket_of, return_index=True)
         counted, deleted = block.counts(part == 0), block.counts(part == 1)
-        slices = [slice(a, b) for a, b in zip(starts, starts[1:])]
-        return pa.table({"block": pa.array([key[0].as_py()] * buckets, pa.int64()), "bucket": np.arange(buckets),
+        slices = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(bucket_of)])]
+        return pa.table({"block": pa.array([key[0].as_py()] * len(used), pa.int64()), "bucket": used.astype(np.int64),
                          "hashes": [_planes(block.hashes[s]) for s in slices],
                          "counted": [_pack(counted[s]) for s in slices], "deleted": [_pack(deleted[s]) for s in slices]})
 
