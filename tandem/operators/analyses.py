@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandem.operators.policy import Released, Restricted, Shared, release, restricted_join, threshold_aggregate
+from tandem.operators.snapshot import exclude_status, latest_per_key
 
 # Payment amounts are summed exactly, then divided as doubles.
 AMOUNT_DECIMAL = "decimal(38,10)"
@@ -83,6 +84,32 @@ def list_overlap(left: DataFrame | Shared, right: DataFrame | Shared, key: str)
     return release(r.map(lambda df: df.select(key).distinct()))
 
 
+def shopping_profiles(orders: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
+    """What the holders of each customer email bought: order_count, product_count, total_spend, last_order_at.
+
+    Live orders with at least one item count, repeated item rows once. Each order gives one
+    row per product and one of its own, without a product, that carries its spend. These are summed per
+    customer and product before they meet the customers, so a hot customer is spread
+    over its products and all figures come from one scan.
+    """
+    lines = items.select("order_id", "id", "product_id", "sale_price").repartition("order_id").groupBy("order_id", "id").agg(
+        F.first("product_id", ignorenulls=True).alias("product_id"), F.first("sale_price", ignorenulls=True).alias("price"))
+    baskets = lines.groupBy("order_id").agg(F.sum(F.col("price").cast("decimal(18,2)")).alias("spend"),
+                                            F.collect_set("product_id").alias("products"))
+    live = exclude_status(orders).select("order_id", "user_id", "created_at").join(baskets, "order_id")
+    own_row = F.array(F.lit(None).cast("long"))
+    bought = live.select("user_id", "created_at", "spend", F.explode(F.concat("products", own_row)).alias("product_id"))
+    own = F.col("product_id").isNull()
+    per_product = bought.groupBy("user_id", "product_id").agg(
+        F.count_if(own).alias("orders"), F.sum(F.when(own, F.col("spend"))).alias("spend"), F.max("created_at").alias("last"))
+    customers = latest_per_key(users.select("id", "created_at", "email")).where(F.col("email").isNotNull()).select("id", "email")
+    per_email = customers.join(per_product, F.col("id") == F.col("user_id"), "left").groupBy("email", "product_id").agg(
+        F.sum("orders").alias("orders"), F.sum("spend").alias("spend"), F.max("last").alias("last"))
+    return per_email.groupBy("email").agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"), F.count("product_id").alias("product_count"),
+        F.sum("spend").cast("double").alias("total_spend"), F.max("last").alias("last_order_at"))
+
+
 def age_band(age: Column) -> Column:
     """'<18', '18-29', '30-39', '40-49', '50-59', '60+'; NULL stays NULL."""
     return (

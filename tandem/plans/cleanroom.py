@@ -21,6 +21,7 @@ from tandem.operators.analyses import (
     list_overlap,
     match_accounts,
     segment_spend,
+    shopping_profiles,
     spend_per_customer,
 )
 from tandem.operators.identity import join_back, offer_function
@@ -232,6 +233,17 @@ def customer_overlap_list(spark: SparkSession, root: str, salt: str | None = Non
     return list_overlap(customers, accounts, "hashed_email").df
 
 
+def account_shopping_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Shopping pattern of each wallet account that is a merchant customer, over all time.
+
+    The merchant's whole tables are read in place through an open exchange, so accounts
+    match on the email itself. Accounts without live orders stay, with counts of 0.
+    """
+    t = Tables(spark, root)
+    profiles = share_open(shopping_profiles(t.shop_orders, t.shop_order_items, t.shop_users), "merchant_tables")
+    return release(restricted_join(t.wallet_users.select("provider_user_id", "email"), profiles, "email")).df.drop("email")
+
+
 def share_provider_users_view(spark: SparkSession, root: str, salt: str | None = None) -> DataFrame:
     """The wallet accounts listing as its owner sees it."""
     t = Tables(spark, root)
@@ -284,6 +296,7 @@ __all__ = [
     "transaction_verification",
     "overlap_size",
     "customer_overlap_list",
+    "account_shopping_profile",
     "share_provider_users_view",
     "share_transactions_view",
     "share_merchant_users_view",

@@ -17,6 +17,7 @@ from tandem.sources.storage import path_exists
 from tandem.sources.tables import Tables
 
 FEATURES = ("age", "gender", "state", "country", "traffic_source")
+FREE_TIER = "Free"
 
 
 def _training_rows(spark: SparkSession, root: str, salt: str | None, range: TimeRange | None,
@@ -56,13 +57,8 @@ def train_tier_model(spark: SparkSession, root: str, salt: str | None = None, ra
     return training.groupBy("account_tier").agg(F.count(F.lit(1)).alias("training_rows"))
 
 
-def predict_tier(spark: SparkSession, root: str, salt: str | None = None, range: TimeRange | None = None,
-                 name: str = "tier_model") -> DataFrame:
-    """Score the inference-day shared customers with the saved model (trained first if absent).
-
-    The wallet provider joins its accounts to the merchant's customer view on
-    the hash; scoring is allowed without egress.
-    """
+def _scored(spark: SparkSession, root: str, salt: str | None, range: TimeRange | None, name: str) -> DataFrame:
+    """Scored pairs of account and inference-day customer, with the account's `current_tier`."""
     path = model_path(spark, root, name)
     if not path_exists(spark, f"{path}/metadata"):
         train_tier_model(spark, root, salt, name=name)
@@ -71,7 +67,53 @@ def predict_tier(spark: SparkSession, root: str, salt: str | None = None, range:
     salt = resolve_salt(spark, salt)
     rng = as_range(range, INFERENCE_DAY)
     merchant_view = share_merchant_users(merchant_customers(t, rng, None, columns=("email", *FEATURES)), salt)
-    own = t.wallet_users.select("provider_user_id", "email", salted_hash(F.col("email"), salt).alias("hashed_email"))
+    own = t.wallet_users.select("provider_user_id", "email", F.col("account_tier").alias("current_tier"),
+                                salted_hash(F.col("email"), salt).alias("hashed_email"))
     rows = release(restricted_join(own, merchant_view, "hashed_email")).df
-    return tier_model.score(model, rows.select("provider_user_id", "email", *FEATURES),
-                            ["provider_user_id", "email"])
+    keep = ["provider_user_id", "email", "current_tier"]
+    return tier_model.score(model, rows.select(*keep, *FEATURES), keep)
+
+
+def predict_tier(spark: SparkSession, root: str, salt: str | None = None, range: TimeRange | None = None,
+                 name: str = "tier_model") -> DataFrame:
+    """Score the inference-day shared customers with the saved model (trained first if absent).
+
+    The wallet provider joins its accounts to the merchant's customer view on
+    the hash; scoring is allowed without egress.
+    """
+    return _scored(spark, root, salt, range, name).drop("current_tier")
+
+
+def evaluate_tier_model(spark: SparkSession, root: str, salt: str | None = None, range: TimeRange | None = None,
+                        name: str = "tier_model") -> DataFrame:
+    """How often the saved model is right on the inference day's customers, tier by tier.
+
+    Per tier that occurs: scored_rows (accounts of the tier), predicted_rows (accounts
+    predicted to be) and correct_rows (both). Accounts without a tier are left out.
+    """
+    actual, predicted = F.col("current_tier"), F.col("predicted_account_tier")
+    pairs = _scored(spark, root, salt, range, name).where(actual.isNotNull()).groupBy(actual, predicted).count()
+    n, none = F.col("count"), F.lit(0).cast("long")
+
+    def part(tier, scored, predicted_rows, correct):
+        return F.struct(tier.alias("account_tier"), scored.alias("scored"), predicted_rows.alias("predicted"),
+                        correct.alias("correct"))
+
+    parts = F.array(part(actual, n, none, F.when(actual == predicted, n).otherwise(none)), part(predicted, none, n, none))
+    return pairs.select(F.inline(parts)).groupBy("account_tier").agg(
+        F.sum("scored").alias("scored_rows"), F.sum("predicted").alias("predicted_rows"),
+        F.sum("correct").alias("correct_rows")).where("scored_rows > 0")
+
+
+def upgrade_candidates(spark: SparkSession, root: str, salt: str | None = None, range: TimeRange | None = None,
+                       name: str = "tier_model") -> DataFrame:
+    """Free accounts by how likely their owner belongs in a paid tier, most likely first.
+
+    The saved model scores each account's matches among the inference day's
+    customers; the highest probability of a paid tier counts.
+    """
+    paid = F.filter("predicted_account_tier_probs", lambda p: p["label"] != FREE_TIER)
+    probability = F.least(F.aggregate(paid, F.lit(0.0), lambda total, p: total + p["prob"]), F.lit(1.0))
+    free = _scored(spark, root, salt, range, name).where(F.col("current_tier") == FREE_TIER)
+    return free.groupBy("provider_user_id").agg(F.max(probability).alias("upgrade_probability")).orderBy(
+        F.desc("upgrade_probability"))

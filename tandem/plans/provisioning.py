@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tandem.functions.secrets import resolve_salt
 from tandem.functions.time import INFERENCE_DAY, TRAINING_DAY, TimeRange, as_range
 from tandem.operators.derive import (
     PROVIDER_USERS_SCHEMA,
@@ -20,6 +23,7 @@ from tandem.operators.derive import (
     provider_transactions,
     provider_users,
 )
+from tandem.operators.identity import coverage, with_hashed_email
 from tandem.operators.sampling import dense_ids, exact_sample
 from tandem.operators.snapshot import (
     base_order_totals as _base_order_totals,
@@ -33,20 +37,31 @@ from tandem.sources.storage import replace_table, row_counts, write_typed_table,
 from tandem.sources.tables import Tables
 
 
+HASHED_EMAIL = StructField("hashed_email", StringType())
+# Tables of a generated data set: the merchant's snapshot and the stand-in wallet tables.
+MERCHANT_DATASET = ("orders", "order_items", "users")
+PROVIDER_DATASET = ("provider_users", "transactions")
+
+
 def _out(spark: SparkSession, root: str, out: str | None, *parts: str) -> str:
     return out or work_dir(spark, "datasets", path_token(root), *parts)
 
 
-def write_merchant_snapshot(spark: SparkSession, root: str, rng: TimeRange, out: str,
-                            suffix: str = "") -> dict[str, str]:
-    """Write orders, then items and users derived from the written orders."""
+def _hashed(df: DataFrame, salt: str | None) -> DataFrame:
+    return df if salt is None else with_hashed_email(df, salt)
+
+
+def write_merchant_snapshot(spark: SparkSession, root: str, rng: TimeRange, paths: dict[str, str],
+                            salt: str | None = None) -> None:
+    """Write orders, then items and users derived from the written orders, to the paths of their names.
+
+    With a salt, users also store `hashed_email`.
+    """
     t = Tables(spark, root)
-    paths = {name: f"{out}/{name}{suffix}" for name in ("orders", "order_items", "users")}
     replace_table(snapshot_orders(t.shop_orders, rng), paths["orders"])
     written = spark.read.parquet(paths["orders"])
     replace_table(snapshot_items(t.shop_order_items, written), paths["order_items"])
-    replace_table(snapshot_users(t.shop_users, written), paths["users"])
-    return paths
+    replace_table(_hashed(snapshot_users(t.shop_users, written), salt), paths["users"])
 
 
 def merchant_snapshot(spark: SparkSession, root: str, range: TimeRange | None = None,
@@ -57,7 +72,9 @@ def merchant_snapshot(spark: SparkSession, root: str, range: TimeRange | None =
     the latest record of each ordering customer. Returns (table_name, row_count).
     """
     rng = as_range(range, TRAINING_DAY)
-    paths = write_merchant_snapshot(spark, root, rng, _out(spark, root, out, "snapshot", rng.label()))
+    target = _out(spark, root, out, "snapshot", rng.label())
+    paths = {name: f"{target}/{name}" for name in MERCHANT_DATASET}
+    write_merchant_snapshot(spark, root, rng, paths)
     return row_counts(spark, paths)
 
 
@@ -93,27 +110,22 @@ def _drawn_orders(spark: SparkSession, base: DataFrame, seed: int | str) -> Iter
             yield spark.read.parquet(drawn)
 
 
-def write_provider_tables(spark: SparkSession, root: str, rng: TimeRange, out: str, suffix: str = "",
-                          seed: int | str = 42, snapshot: dict[str, str] | None = None) -> dict[str, str]:
-    """Draw once, and write provider_users then transactions from the draw.
+def write_dataset(spark: SparkSession, root: str, rng: TimeRange, paths: dict[str, str],
+                  seed: int | str = 42, salt: str | None = None) -> None:
+    """Write the merchant snapshot of a range and the wallet tables derived from it to the paths of their names.
 
-    With `snapshot` (paths of a written merchant snapshot of the same range)
-    the base orders come from those small tables instead of the raw ones,
-    so the raw tables are scanned once per range.
+    The base orders come from the written snapshot, so the raw tables are scanned
+    once, and both wallet tables from one draw. With a salt, both customer tables
+    also store `hashed_email`.
     """
-    if snapshot:
-        base = _base_order_totals(spark.read.parquet(snapshot["orders"]), spark.read.parquet(snapshot["order_items"]),
-                                  spark.read.parquet(snapshot["users"]), rng)
-    else:
-        base = base_order_totals(spark, root, rng)
-    paths = {"provider_users": f"{out}/provider_users{suffix}", "transactions": f"{out}/transactions{suffix}"}
+    write_merchant_snapshot(spark, root, rng, paths, salt)
+    base = _base_order_totals(*(spark.read.parquet(paths[name]) for name in MERCHANT_DATASET), rng)
+    schema = PROVIDER_USERS_SCHEMA if salt is None else StructType([*PROVIDER_USERS_SCHEMA, HASHED_EMAIL])
     with _drawn_orders(spark, base, seed) as drawn:
-        write_typed_table(provider_users(drawn, seed), paths["provider_users"], PROVIDER_USERS_SCHEMA,
-                          "provider_users")
+        write_typed_table(_hashed(provider_users(drawn, seed), salt), paths["provider_users"], schema, "provider_users")
         accounts = spark.read.parquet(paths["provider_users"])
         write_typed_table(provider_transactions(drawn, accounts, seed), paths["transactions"], TRANSACTIONS_SCHEMA,
                           "transactions")
-    return paths
 
 
 def derive_provider_users(spark: SparkSession, root: str, range: TimeRange | None = None,
@@ -141,6 +153,19 @@ def derive_provider_transactions(spark: SparkSession, root: str, range: TimeRang
     return spark.read.parquet(path)
 
 
+def _write_datasets(spark: SparkSession, root: str, training: TimeRange | None, inference: TimeRange | None,
+                    seed: int | str, out: str, salt: str | None = None) -> dict[str, dict[str, str]]:
+    """Write the data sets of both days; returns the paths of their tables by snapshot and name."""
+    written = {}
+    for label, rng, suffix in (
+        ("training", as_range(training, TRAINING_DAY), ""),
+        ("inference", as_range(inference, INFERENCE_DAY), "_inference"),
+    ):
+        written[label] = {name: f"{out}/{name}{suffix}" for name in (*MERCHANT_DATASET, *PROVIDER_DATASET)}
+        write_dataset(spark, root, rng, written[label], seed, salt)
+    return written
+
+
 def train_inference_datasets(spark: SparkSession, root: str, training: TimeRange | None = None,
                              inference: TimeRange | None = None, seed: int | str = 42,
                              out: str | None = None) -> DataFrame:
@@ -149,14 +174,23 @@ def train_inference_datasets(spark: SparkSession, root: str, training: TimeRange
     Ten tables, five per snapshot; inference names carry `_inference`. The
     draws of the two days are independent because their orders differ.
     """
-    target = _out(spark, root, out, "train_inference")
-    frames = []
-    for label, rng, suffix in (
-        ("training", as_range(training, TRAINING_DAY), ""),
-        ("inference", as_range(inference, INFERENCE_DAY), "_inference"),
-    ):
-        paths = write_merchant_snapshot(spark, root, rng, target, suffix)
-        paths.update(write_provider_tables(spark, root, rng, target, suffix, seed, snapshot=dict(paths)))
-        named = {name: path for name, path in paths.items()}
-        frames.append(row_counts(spark, named).select(F.lit(label).alias("snapshot"), "table_name", "row_count"))
-    return frames[0].unionByName(frames[1])
+    written = _write_datasets(spark, root, training, inference, seed, _out(spark, root, out, "train_inference"))
+    return reduce(DataFrame.unionByName, (
+        row_counts(spark, paths).select(F.lit(label).alias("snapshot"), "table_name", "row_count")
+        for label, paths in written.items()))
+
+
+def generate_hashed_datasets(spark: SparkSession, root: str, salt: str | None = None,
+                             training: TimeRange | None = None, inference: TimeRange | None = None,
+                             seed: int | str = 42, out: str | None = None) -> DataFrame:
+    """The training and inference data sets with a salted hash of every customer's email, ready to share.
+
+    Writes the tables of `train_inference_datasets`, with `hashed_email` added to
+    users and provider_users, and returns the hash coverage of these four as stored.
+    """
+    salt = resolve_salt(spark, salt)
+    written = _write_datasets(spark, root, training, inference, seed, _out(spark, root, out, "hashed"), salt)
+    return reduce(DataFrame.unionByName, (
+        coverage(spark.read.parquet(paths[name])).select(
+            F.lit(label).alias("snapshot"), F.lit(name).alias("table_name"), "total_rows", "hashed_rows", "unique_hashes")
+        for label, paths in written.items() for name in ("users", "provider_users")))

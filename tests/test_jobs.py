@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tandem.operators.policy import PolicyError, Shared, provider_users_policy, restricted_join
 from tandem.operators.sharing import share_provider_users
-from tandem.plans import cleanroom, identity, provisioning
+from tandem.operators.analyses import shopping_profiles
+from tandem.plans import cleanroom, identity, provisioning, simulation
 from tandem.sources.tables import Tables
 
 from .reference import duck
@@ -137,3 +138,45 @@ def test_rotation_hash_equality_law(spark, sf001):
     t = Tables(spark, sf001).wallet_users.select("provider_user_id", "email")
     j = rot.join(t, "provider_user_id")
     assert j.select("hashed_email").distinct().count() == j.select("email").distinct().count()
+
+
+def test_hashed_datasets_share_hashes(spark, sf001, scratch):
+    got = {(r.snapshot, r.table_name): tuple(r)[2:]
+           for r in provisioning.generate_hashed_datasets(spark, sf001, "s1", out=scratch).collect()}
+    assert sorted(got) == [(s, t) for s in ("inference", "training") for t in ("provider_users", "users")]
+    for suffix, label in (("", "training"), ("_inference", "inference")):
+        users, accounts = (spark.read.parquet(f"{scratch}/{t}{suffix}") for t in ("users", "provider_users"))
+        assert got[label, "users"] == (users.count(), users.where("email IS NOT NULL").count(),
+                                       users.select("email").where("email IS NOT NULL").distinct().count())
+        assert len(set(got[label, "provider_users"])) == 1 and got[label, "provider_users"][0] == accounts.count() > 0
+        assert accounts.join(users, "hashed_email", "left_anti").count() == 0
+        expected = F.base64(F.unhex(F.sha2(F.concat("email", F.lit("s1")), 256)))
+        assert users.where(~F.col("hashed_email").eqNullSafe(expected)).count() == 0
+
+
+def test_simulation_answers_from_stored_tables(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.1"
+    got = simulation.simulated_use_cases(spark, root, out=scratch).collect()
+    count = {(r.use_case, r.segment): r.result_count for r in got}
+    payments, accounts = (spark.read.parquet(f"{scratch}/{t}.parquet").count() for t in ("wallet_transactions", "wallet_users"))
+    assert count["transaction_verification", None] == payments
+    assert count["user_enrichment", None] >= accounts
+    groups = [r for r in got if r.segment is not None]
+    assert {r.use_case for r in groups} == {"customer_segmentation", "verified_user_counts"}
+    assert all(r.result_count >= 110 for r in groups)
+    assert all((r.average_order_value is not None) == (r.use_case == "customer_segmentation") for r in groups)
+    with pytest.raises(PolicyError):
+        simulation.simulated_use_cases(spark, root, threshold=109, out=scratch)
+
+
+def test_shopping_profiles_by_hand(spark):
+    users = spark.createDataFrame([(1, "a@x", 1), (1, "b@x", 2), (2, "b@x", 1), (3, "c@x", 1), (4, None, 1)],
+                                  "id long, email string, created_at long")
+    orders = spark.createDataFrame([(10, 1, "Complete", 5), (11, 2, "Shipped", 7), (12, 2, "Returned", 9),
+                                    (13, 2, None, 9), (14, 1, "Complete", 9), (15, 4, "Complete", 9)],
+                                   "order_id long, user_id long, status string, created_at long")
+    items = spark.createDataFrame([(1, 10, 100, 1.5), (1, 10, 100, 1.5), (2, 10, 101, None), (3, 11, 100, 2.25),
+                                   (4, 12, 102, 9.0), (5, 15, 103, 9.0)],
+                                  "id long, order_id long, product_id long, sale_price double")
+    got = {r.email: tuple(r)[1:] for r in shopping_profiles(orders, items, users).collect()}
+    assert got == {"b@x": (2, 2, 3.75, 7), "c@x": (0, 0, None, None)}

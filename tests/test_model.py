@@ -63,3 +63,36 @@ def test_prediction_shape(spark, sf001):
     assert rows
     for r in rows:
         assert abs(sum(p.prob for p in r.predicted_account_tier_probs) - 1) < 1e-9
+
+
+def test_evaluation_counts_each_scored_pair(spark, sf001):
+    got = {r.account_tier: r for r in modeling.evaluate_tier_model(spark, sf001).collect()}
+    tiers = Tables(spark, sf001).wallet_users.select("provider_user_id", "account_tier")
+    pairs = modeling.predict_tier(spark, sf001).join(tiers, "provider_user_id").where("account_tier IS NOT NULL").collect()
+    assert pairs and set(got) == {p.account_tier for p in pairs}
+    for tier, r in got.items():
+        actual = [p for p in pairs if p.account_tier == tier]
+        assert (r.scored_rows, r.predicted_rows, r.correct_rows) == (
+            len(actual), sum(p.predicted_account_tier == tier for p in pairs),
+            sum(p.predicted_account_tier == tier for p in actual))
+
+
+def test_upgrade_candidates_are_the_free_accounts(spark, sf001):
+    got = modeling.upgrade_candidates(spark, sf001).collect()
+    best = {}
+    free = Tables(spark, sf001).wallet_users.where("account_tier = 'Free'").select("provider_user_id")
+    for r in modeling.predict_tier(spark, sf001).join(free, "provider_user_id").collect():
+        paid = sum(p.prob for p in r.predicted_account_tier_probs if p.label in ("Premium", "Business"))
+        best[r.provider_user_id] = max(paid, best.get(r.provider_user_id, 0))
+    assert best and {r.provider_user_id: round(r.upgrade_probability, 9) for r in got} == {
+        k: round(v, 9) for k, v in best.items()}
+    ranks = [r.upgrade_probability for r in got]
+    assert ranks == sorted(ranks, reverse=True)
+
+
+def test_model_beats_chance_on_later_customers(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    modeling.train_tier_model(spark, root, range=("2025-09-01", "2025-09-24"), name="month")
+    rows = modeling.evaluate_tier_model(spark, root, range=("2025-09-24", "2025-10-01"), name="month").collect()
+    scored = sum(r.scored_rows for r in rows)
+    assert scored >= 1000 and sum(r.correct_rows for r in rows) >= 0.45 * scored

@@ -34,6 +34,7 @@ JOBS = {
     "export_result": cleanroom.export_result,
     "overlap_size": cleanroom.overlap_size,
     "customer_overlap_list": cleanroom.customer_overlap_list,
+    "account_shopping_profile": cleanroom.account_shopping_profile,
     "transaction_verification": cleanroom.transaction_verification,
     "customer_segmentation": cleanroom.customer_segmentation,
     "verified_user_counts": cleanroom.verified_user_counts,
