@@ -20,6 +20,8 @@ SPACE = "▁"
 # Characters of a chunk. Longer documents are cut into chunks that separate tasks segment.
 CHUNK = 1 << 15
 NEVER = -np.inf
+# Distinct parts of texts that a Python worker remembers, some 150 MB.
+REMEMBERED = 400_000
 
 
 class Pieces:
@@ -101,7 +103,7 @@ class Pieces:
         return ids[::-1]
 
     def cache(self) -> WordCache:
-        return WordCache(lambda atoms: [self.segment(a) for a in atoms], np.int32)
+        return WordCache(lambda atoms: [self.segment(a) for a in atoms], np.int32, REMEMBERED)
 
     def decode(self, ids: list[int]) -> str:
         """Text of a document's ids, without the space put before it."""
