@@ -25,6 +25,8 @@ SKIPPED_NAMES = set("""ad ads advert advertisement advertising adverts banner br
 cookies consent disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related
 share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 _NAMES = re.compile(r"[a-z]+")
+# Characters a tag from which a line is text on any page, and beyond which more of them say nothing more.
+TEXT_RATIO, FULL_RATIO = 20, 100
 
 
 class _Lines(HTMLParser):
@@ -33,7 +35,10 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, skipped, region
-        self.regions = 0
+        self.parents = [0]  # of each region; region 0 is the page
+        self.sections: dict[int, int] = {}  # the region that all sections of a region share
+        self.articles: set[int] = set()
+        self.titles: set[int] = set()
         self.lines: list[tuple[str, int, int]] = []  # text, tags, region
         self.text: list[str] = []
         self.tags = 0
@@ -59,11 +64,24 @@ class _Lines(HTMLParser):
         if not skipped and tag not in ("html", "body", "article", "main", "h1"):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
             skipped = bool(named) and not SKIPPED_NAMES.isdisjoint(_NAMES.findall(named))
-        if tag in REGIONS:
-            self.regions += 1
-            region = self.regions
+        if not in_article and (tag in REGIONS or tag == "h1"):
+            region = self.region_of(tag, region)
         self.open.append((tag, skipped, region))
 
+    def region_of(self, tag: str, parent: int) -> int:
+        """The region of an element outside articles: a new one, but sections side by side are parts of one."""
+        if tag == "section" and parent in self.sections:
+            return self.sections[parent]
+        region = len(self.parents)
+        self.parents.append(parent)
+        if tag == "section":
+            self.sections[parent] = region
+        elif tag in ("article", "main"):
+            self.articles.add(region)
+        elif tag == "h1":
+            self.titles.add(region)
+        return region
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
@@ -105,14 +123,29 @@ def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def common_region(regions: set[int], parents: list[int]) -> int:
+    """The smallest region that holds all the given ones; a region's number is above its parent's."""
+    held = set(regions)
+    for region in range(len(parents) - 1, 0, -1):
+        if len(held) == 1:
+            break
+        if region in held:
+            held.remove(region)
+            held.add(parents[region])
+    return held.pop()
+
+
 def main_text(html: str) -> str:
     """The article of a page: its lines in page order, blanks reduced, joined by line feeds.
 
-    Lines get the ratio of their characters to the tags since the line before.
-    The smoothed ratios fall into a low and a high cluster. A region of the page
-    with a line in the high cluster is content, and all its lines are kept: short
-    paragraphs and headings too. Menus, notices, forms, comments and the like are
-    left out by their elements and names whatever their ratio.
+    Text in an article or main element and the page's title are always kept. For the
+    rest, lines get the ratio of their characters to the tags since the line before.
+    The logarithms of the ratios, smoothed, fall into a low and a high cluster. On a
+    page without an article element, the smallest region that holds all lines of the
+    high cluster is the article. Otherwise each region with such a line is kept
+    besides the article. What is kept is kept whole, with all regions inside: short
+    paragraphs, headings, lists and tables too. Menus, notices, forms, comments and
+    the like are left out by their elements and names whatever their ratio.
     """
     page = _Lines()
     page.feed(html)
@@ -120,9 +153,19 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines]))
+    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines])
+    ratios = smoothed(np.log(np.minimum(ratios, FULL_RATIO))).round(9)  # equal lines stay equal
     high = content_threshold(ratios)
-    content = {region for (_, _, region), ratio in zip(page.lines, ratios) if ratio >= high}
+    marked = any(region in page.articles for _, _, region in page.lines)
+    if not marked:
+        high = min(high, np.log(TEXT_RATIO))
+    content = {region for (_, _, region), ratio in zip(page.lines, ratios) if ratio >= high} - page.titles
+    if content and not marked:
+        content = {common_region(content, page.parents)}
+    content |= page.articles | page.titles
+    for region, parent in enumerate(page.parents):
+        if parent in content:
+            content.add(region)
     return "\n".join(text for text, _, region in page.lines if region in content)
 
 

@@ -168,6 +168,22 @@ def test_article_text():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>x</nav>") == "" and html_text.main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize("holder", ["article", "main", "div", "body"])
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_every_part_of_an_article_stays(holder, part):
+    """A made-up article in parts: ordinary paragraphs, a giant one, a table and a list of short lines."""
+    plain = [prose(i, 25) for i in range(6)]
+    parts = [f"<h2>One</h2><p>{plain[0]}</p><p>{plain[1]}</p>", f"<p>{plain[2]}</p>", f"<p>{prose(9, 9000)}</p>",
+             "<table><tr><td>a</td><td>1</td></tr><tr><td>b</td><td>2</td></tr></table>", f"<p>{plain[3]}</p>",
+             "<ul><li>x</li><li>y</li></ul>", f"<div><div><p>{plain[4]}</p></div></div>", f"<p>{plain[5]}</p>"]
+    inner = "<h1>Title</h1>" + "".join(f"<{part}>{p}</{part}>" for p in parts)
+    links = "".join(f"<li><a href=/{i}>go {i}</a></li>" for i in range(9))
+    around = "" if holder == "body" else f"<div><ul>{links}</ul></div>"
+    page = f"<html><body><nav>{links}</nav>{around}<{holder}>{inner}</{holder}>{around}<footer>end</footer></body></html>"
+    assert html_text.main_text(page).split("\n") == [
+        "Title", "One", *plain[:3], prose(9, 9000), "a", "1", "b", "2", plain[3], "x", "y", *plain[4:]]
+
+
 def plain_repeats(w):
     seen = collections.Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
     return len({j for i in range(len(w) - 7) if seen[tuple(w[i:i + 8])] > 1 for j in range(i, i + 8)})
