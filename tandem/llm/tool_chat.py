@@ -78,41 +78,61 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     result right after its call. Faults are named in `error` and nothing is left out:
     results without a call, calls without a result, in a circle or with arguments that do not
     fit (an invalid JSON text is kept as a string). Of calls, or results, that repeat an id
-    in a chat, the one of the earliest turn counts. Null texts are empty. Other columns are not read.
+    in a chat, other calls and results link to the one of the earliest turn. The others are
+    messages too, after it and with the fault `repeated id`. Null texts are empty. Other
+    columns are not read.
     """
-    fields = ["turn", "text", "after", "tool", "arguments"]
-    rows = messages.select("conv_id", "role", "call_id", *fields)
+    rows = stored(messages.select("conv_id", "role", "call_id", "turn", "text", "after", "tool", "arguments",
+                                  F.monotonically_increasing_id().alias("row")), "messages")
     is_call = F.coalesce((F.col("role") == "assistant") & F.col("call_id").isNotNull(), F.lit(False))
     is_result = F.coalesce((F.col("role") == "tool") & F.col("call_id").isNotNull(), F.lit(False))
+    # Links and places are found without the texts, which then meet them by row.
+    mark = F.xxhash64("text", "after", "tool", "arguments").alias("mark")
+    calls = rows.where(is_call).select(*CALL, "turn", "after", mark, "row")
+    results = rows.where(is_result).select(*CALL, "turn", "after", mark, "row")
 
     def earliest(df: DataFrame) -> DataFrame:
-        return df.groupBy(*CALL).agg(F.min(F.struct(*fields)).alias("m")).select(*CALL, "m.*")
-
-    calls = stored(earliest(rows.where(is_call)), "calls")
-    results = stored(earliest(rows.where(is_result)).select(*CALL, F.col("turn").alias("result_turn"), F.col("text").alias("result")), "results")
-    linked = calls.join(results, CALL, "left").join(call_order(calls), CALL).join(
-        tools.select(F.col("name").alias("tool"), "parameters", "required"), "tool", "left")
-    fault = F.coalesce(argument_error(F.col("arguments"), F.col("parameters"), F.col("required")),
-                       F.when(F.col("depth").isNull(), "calls in a circle"),
-                       F.when(F.col("result_turn").isNull(), "no result"))
+        return df.groupBy(*CALL).agg(F.min(F.struct("turn", "mark", "row", "after")).alias("m")).select(*CALL, "m.*")
+
+    first_calls = stored(earliest(calls), "calls")
+    first_results = earliest(results).select(*CALL, F.col("row").alias("first_result"))
+    order = stored(first_calls.select(*CALL, F.col("turn").alias("call_turn"), F.col("row").alias("first_call")).join(
+        call_order(first_calls.select(*CALL, "turn", "after")), CALL), "order")
+    base = order.select("conv_id", F.col("call_id").alias("after"), F.col("ready").alias("base_ready"), F.col("depth").alias("base_depth"))
+    repeated = F.col("row") != F.col("first_call")
+    call_places = calls.join(order, CALL).join(first_results, CALL, "left").join(base, ["conv_id", "after"], "left").select(
+        "row", F.when(repeated, F.greatest("ready", "turn", "base_ready")).otherwise(F.col("ready")).alias("ready"),
+        F.when(repeated, F.greatest("depth", F.col("base_depth") + 1)).otherwise(F.col("depth")).alias("depth"),
+        F.col("turn").alias("place"), F.when(repeated, 3).otherwise(0).alias("kind"), repeated.alias("repeated"),
+        F.when(F.col("depth").isNull(), "calls in a circle").when(F.col("first_result").isNull(), "no result").alias("unlinked"))
+    repeated, orphan = F.col("row") != F.col("first_result"), F.col("first_call").isNull()
+    result_places = results.join(first_results, CALL).join(order, CALL, "left").select(
+        "row", F.when(orphan, F.col("turn")).otherwise(F.col("ready")).alias("ready"),
+        F.when(orphan, 0).otherwise(F.col("depth")).alias("depth"),
+        F.when(orphan, F.col("turn")).otherwise(F.col("call_turn")).alias("place"),
+        F.when(repeated, 2).otherwise(1).alias("kind"), repeated.alias("repeated"), F.when(orphan, "no call").alias("unlinked"))
+
+    def with_error(fault: Column) -> Column:
+        return F.nullif(F.concat_ws("; ", F.when(F.col("repeated"), "repeated id"), fault), F.lit("")).alias("error")
+
     text = F.coalesce("text", F.lit(""))
     call = F.to_json(F.struct(
         F.lit("assistant").alias("role"), text.alias("content"), F.struct(
             F.col("call_id").alias("id"), F.col("tool").alias("name"),
             F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.array("arguments"))).alias("arguments")).alias("tool_call")))
-    reply = F.to_json(F.struct(F.lit("tool").alias("role"), F.coalesce("result", F.lit("")).alias("content"), F.col("call_id").alias("id")))
-    both = linked.select("*", fault.alias("error"), F.posexplode(F.when(
-        F.col("result_turn").isNull(), F.array(call)).otherwise(F.array(call, reply))).alias("kind", "message"))
-    order = ["conv_id", "ready", "depth", "turn", "call_id", "kind"]
-    both = both.select(*order, "message", F.when(F.col("kind") == 0, F.col("error")).alias("error"))
+    reply = F.to_json(F.struct(F.lit("tool").alias("role"), text.alias("content"), F.col("call_id").alias("id")))
     plain = F.to_json(F.struct("role", text.alias("content")))
+    order_by = ["conv_id", "ready", "depth", "place", "call_id", "kind", "turn", "mark"]
+    called = rows.where(is_call).join(call_places, "row").join(
+        tools.select(F.col("name").alias("tool"), "parameters", "required"), "tool", "left").select(
+        *order_by[:-1], mark, call.alias("message"), with_error(F.coalesce(
+            argument_error(F.col("arguments"), F.col("parameters"), F.col("required")), "unlinked")))
+    replied = rows.where(is_result).join(result_places, "row").select(
+        *order_by[:-1], mark, reply.alias("message"), with_error(F.col("unlinked")))
     others = rows.where(~is_call & ~is_result).select(
-        "conv_id", F.col("turn").alias("ready"), F.lit(0).cast("long").alias("depth"), "turn", "call_id",
-        F.lit(0).alias("kind"), plain.alias("message"), F.lit(None).cast("string").alias("error"))
-    orphans = results.join(calls, CALL, "left_anti").select(
-        "conv_id", F.col("result_turn").alias("ready"), F.lit(0).cast("long").alias("depth"), F.col("result_turn").alias("turn"),
-        "call_id", F.lit(1).alias("kind"), reply.alias("message"), F.lit("no call").alias("error"))
-    placed = numbered(both.unionByName(others).unionByName(orphans), *order)
+        "conv_id", F.col("turn").alias("ready"), F.lit(0).cast("long").alias("depth"), F.col("turn").alias("place"), "call_id",
+        F.lit(0).alias("kind"), "turn", mark, plain.alias("message"), F.lit(None).cast("string").alias("error"))
+    placed = numbered(called.unionByName(replied).unionByName(others), *order_by)
     starts = placed.groupBy("conv_id").agg(F.min("position").alias("start")).withColumnRenamed("conv_id", "chat")
     return placed.join(starts, F.col("conv_id").eqNullSafe(F.col("chat"))).select(
         "conv_id", (F.col("position") - F.col("start")).alias("position"), canonical(F.col("message")).alias("message"),

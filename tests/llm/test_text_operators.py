@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import json
 import math
 import os
 import random
@@ -290,6 +291,24 @@ def test_elias_fano(values):
     assert code.all().tolist() == values and [code[i] for i in range(len(values))] == values
 
 
+MESSAGES = "conv_id long, role string, turn long, text string, call_id string, after string, tool string, arguments string"
+TOOL = "name string, parameters map<string,string>, required array<string>"
+
+
+def test_repeated_calls_and_results_stay(spark):
+    """Made-up chat turns in which calls and results repeat ids, some of them row by row."""
+    call = lambda turn, text, id, after=None, arguments='{"n":1}': (1, "assistant", turn, text, id, after, "f", arguments)
+    result = lambda turn, text, id: (1, "tool", turn, text, id, None, None, None)
+    rows = [call(1, "a1", "a"), result(2, "r1", "a"), call(3, "b", "b"), result(4, "rb", "b"), call(2, "a2", "a", "b"),
+            call(5, "a3", "a", None, "{}"), call(5, "a3", "a", None, "{}"), result(6, "r2", "a"), result(7, "o1", "z"), result(8, "o2", "z")]
+    tools = spark.createDataFrame([("f", {"n": "integer"}, ["n"])], TOOL)
+    got = tool_chat.format_chats(spark.createDataFrame(rows, MESSAGES), tools).orderBy("position").collect()
+    assert [(json.loads(r.message)["content"], r.error) for r in got] == [
+        ("a1", None), ("r1", None), ("r2", "repeated id"), ("b", None), ("rb", None), ("a2", "repeated id"),
+        ("a3", "repeated id; missing: n"), ("a3", "repeated id; missing: n"), ("o1", "no call"), ("o2", "repeated id; no call")]
+    assert [r.position for r in got] == list(range(len(rows)))
+
+
 def test_tool_chats(spark):
     """Made-up chat turns: calls out of order, a circle, bad arguments, a lost result."""
     rows = [("user", 0, "hi", None, None, None, None), ("assistant", 1, "", "b", "a", "f", '{"n": 1}'),
