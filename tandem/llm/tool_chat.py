@@ -51,6 +51,7 @@ def call_order(calls: DataFrame) -> DataFrame:
     Each round, every call skips to where the call it points at points, so a chain of n
     calls takes log2(n) rounds.
     """
+    calls = calls.withColumn("conv_id", F.struct("conv_id"))  # null equals null inside a struct
     known = calls.select("conv_id", F.col("call_id").alias("after"))
     up = calls.join(known, ["conv_id", "after"], "left_semi").select(*CALL, F.col("after").alias("up"))
     state = stored(calls.join(up, CALL, "left").select(
@@ -63,7 +64,7 @@ def call_order(calls: DataFrame) -> DataFrame:
         moved = state.where("up is not null").join(target, ["conv_id", "up"]).select(
             *CALL, F.col("next").alias("up"), F.greatest("ready", "r").alias("ready"), (F.col("depth") + F.col("d")).alias("depth"))
         state = stored(state.where("up is null").unionByName(moved), "call-order")
-    return state.select(*CALL, "ready", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    return state.select("conv_id.conv_id", "call_id", "ready", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
 
 def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     messages too, after it and with the fault `repeated id`. Null texts are empty. Other
     columns are not read.
     """
-    rows = stored(messages.select("conv_id", "role", "call_id", "turn", "text", "after", "tool", "arguments",
+    # A chat without an id is a chat too: null equals null inside a struct.
+    rows = stored(messages.select(F.struct("conv_id").alias("conv_id"), "role", "call_id", "turn", "text", "after", "tool", "arguments",
                                   F.monotonically_increasing_id().alias("row")), "messages")
     is_call = F.coalesce((F.col("role") == "assistant") & F.col("call_id").isNotNull(), F.lit(False))
     is_result = F.coalesce((F.col("role") == "tool") & F.col("call_id").isNotNull(), F.lit(False))
@@ -133,7 +135,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "conv_id", F.col("turn").alias("ready"), F.lit(0).cast("long").alias("depth"), F.col("turn").alias("place"), "call_id",
         F.lit(0).alias("kind"), "turn", mark, plain.alias("message"), F.lit(None).cast("string").alias("error"))
     placed = numbered(called.unionByName(replied).unionByName(others), *order_by)
-    starts = placed.groupBy("conv_id").agg(F.min("position").alias("start")).withColumnRenamed("conv_id", "chat")
-    return placed.join(starts, F.col("conv_id").eqNullSafe(F.col("chat"))).select(
-        "conv_id", (F.col("position") - F.col("start")).alias("position"), canonical(F.col("message")).alias("message"),
+    starts = placed.groupBy("conv_id").agg(F.min("position").alias("start"))
+    return placed.join(starts, "conv_id").select(
+        "conv_id.conv_id", (F.col("position") - F.col("start")).alias("position"), canonical(F.col("message")).alias("message"),
         "call_id", "error")

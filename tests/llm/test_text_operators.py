@@ -309,6 +309,20 @@ def test_repeated_calls_and_results_stay(spark):
     assert [r.position for r in got] == list(range(len(rows)))
 
 
+def test_chats_without_an_id_keep_their_calls(spark):
+    """Made-up chat turns; the same chat with and without an id gives the same messages."""
+    rows = [("user", 0, "hi", None, None, None, None), ("assistant", 1, "", "b", "a", "f", "{}"), ("assistant", 2, "", "a", None, "f", "{}"),
+            ("tool", 3, "ra", "a", None, None, None), ("tool", 4, "rb", "b", None, None, None)]
+    messages = spark.createDataFrame([(chat, *r) for chat in (None, 1) for r in rows], MESSAGES)
+    got = tool_chat.format_chats(messages, spark.createDataFrame([("f", {}, [])], TOOL)).orderBy("position").collect()
+    for chat in (None, 1):
+        assert [(r.position, r.call_id, r.error) for r in got if r.conv_id == chat] == [
+            (i, id, None) for i, id in enumerate([None, "a", "a", "b", "b"])]
+    calls = messages.where("role = 'assistant'").select("conv_id", "call_id", "turn", "after")
+    assert {tuple(r) for r in tool_chat.call_order(calls).collect()} == {
+        (chat, *r) for chat in (None, 1) for r in (("a", 2, 0), ("b", 2, 1))}
+
+
 def test_tool_chats(spark):
     """Made-up chat turns: calls out of order, a circle, bad arguments, a lost result."""
     rows = [("user", 0, "hi", None, None, None, None), ("assistant", 1, "", "b", "a", "f", '{"n": 1}'),
