@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tandem.llm import (exact_dedup, html_text, language_model, mixing, quality_rules, sentencepiece, simhash,
                         token_files, tool_chat, url_filter)
 from tandem.llm.components import connected_components
@@ -265,6 +266,11 @@ def test_pieces_round_trip(docs, none):
     assert back.where("doc_id = 100").first().key == [] and sentencepiece.encode(none, model_file()).count() == 0
 
 
+def test_pipeline_decodes_what_it_encodes(spark, docs):
+    out = corpus_pipeline.encode_pieces(spark, docs, "").collect()
+    assert len(out) == docs.count() and all(r.round_trip for r in out)
+
+
 def test_token_files_round_trip(spark, docs, none, scratch):
     from tokenizers import Tokenizer
 
