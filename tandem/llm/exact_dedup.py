@@ -50,7 +50,7 @@ def duplicate_report(docs: DataFrame, key: str = "doc_id", text: str = "text", b
     """One row per document: key, keep_id, group_size, kept and text_sha256.
 
     Of equal texts the smallest key stays. Null and empty texts are equal. Rows that
-    repeat a key and its text are one line of the report and all count in group_size;
+    repeat a key and its text each have a line of the report and all count in group_size;
     a null key stays only if all keys of its group are null. Other columns are not read.
     """
     rows = stored(docs.select(F.col(key).alias("key"), text_hash(text).alias("sha")), "text-hashes")
@@ -58,7 +58,8 @@ def duplicate_report(docs: DataFrame, key: str = "doc_id", text: str = "text", b
     single = rows.where(~F.col("maybe")).select("key", F.col("key").alias("keep"), F.lit(1).cast("long").alias("size"), "sha")
     maybe = rows.where("maybe").groupBy("sha", "key").agg(F.count("*").alias("n"))
     groups = maybe.groupBy("sha").agg(F.min("key").alias("keep"), F.sum("n").alias("size"))
-    repeated = maybe.join(groups, "sha").select("key", "keep", "size", "sha")
+    repeated = maybe.join(groups, "sha").select(
+        "key", "keep", "size", "sha", F.explode(F.array_repeat(F.lit(True), F.col("n").cast("int")))).drop("col")
     return single.union(repeated).select(
         F.col("key").alias(key), F.col("keep").alias("keep_id"), F.col("size").alias("group_size"),
         F.col("key").eqNullSafe(F.col("keep")).alias("kept"), F.col("sha").alias("text_sha256"))

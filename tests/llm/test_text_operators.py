@@ -116,6 +116,8 @@ def test_exact_duplicates_keep_the_smallest_key(spark, docs):
         want |= {(k, keep, len(keys), k == keep, hashlib.sha256(text.encode()).hexdigest()) for k in keys}
     for bits in (exact_dedup.FILTER_BITS, 1 << 15):  # a full filter only sends more rows the long way
         assert {tuple(r) for r in exact_dedup.duplicate_report(docs, bits=bits).collect()} == want
+        report = exact_dedup.duplicate_report(docs, bits=bits)
+        assert collections.Counter(r.doc_id for r in report.collect()) == collections.Counter(r[0] for r in documents())
     kept = exact_dedup.drop_duplicate_texts(docs)
     assert kept.columns == docs.columns and kept.count() == len(groups)
     assert {r.doc_id for r in kept.collect()} == {w[1] for w in want}
