@@ -150,3 +150,32 @@ def noisy_counts_and_sums(
         cols.append((F.coalesce(F.col("_sum"), F.lit(0.0)) + laplace(sensitivity / eps_each, key, seed, "dp-sum"))
                     .alias("noisy_total_spend"))
     return out.select(*cols)
+
+
+def noisy_medians(units: DataFrame, groups: DataFrame, group: str, value: str, bounds: tuple[int, int], epsilon: float,
+                  seed: str | int | None = None) -> DataFrame:
+    """A differentially private median per public group, as the middle of an interval of width 1: (group, noisy_median).
+
+    Values are clamped to whole `bounds`. By the exponential mechanism, an interval is the likelier the
+    fewer units would have to move for it to hold the median. One unit changes that number by a half,
+    so it is weighed with epsilon in full. The best of (weight + Gumbel noise) is a draw by
+    these weights. Only the intervals, not the units, are drawn for and ranked.
+    """
+    if epsilon <= 0:
+        raise ValueError("epsilon must be positive")
+    spark = units.sparkSession
+    seed = fresh_seed() if seed is None else seed
+    protect(spark, str(seed))
+    low, high = map(int, bounds)
+    clamped = F.least(F.greatest(F.floor(value), F.lit(low)), F.lit(high - 1)).cast("long")
+    counts = units.groupBy(group, clamped.alias("_at")).agg(F.count("*").alias("_n"))
+    grid = groups.select(group, F.explode(F.sequence(F.lit(low).cast("long"), F.lit(high - 1).cast("long"))).alias("_at"))
+    own = Window.partitionBy(group)
+    upto = own.orderBy("_at")
+    n = F.coalesce("_n", F.lit(0))
+    placed = grid.join(counts, [group, "_at"], "left").select(
+        group, "_at", F.sum(n).over(upto).alias("_upto"), (F.sum(n).over(own) - F.sum(n).over(upto) + n).alias("_from"),
+        (F.sum(n).over(own) / 2).alias("_half"))
+    missing = F.greatest(F.lit(0.0), F.col("_half") - F.col("_upto"), F.col("_half") - F.col("_from"))
+    gumbel = -F.log(-F.log(uniform_open("dp-median", F.concat_ws("\u0001", group, "_at"), seed)))
+    return placed.groupBy(group).agg((F.max_by("_at", gumbel - missing * epsilon) + 0.5).alias("noisy_median"))

@@ -271,6 +271,14 @@ def threshold_aggregate(
     return Released(grouped, source.policies)
 
 
+def required_threshold(source: Restricted, threshold: int | None = None) -> int:
+    """The smallest group that may be shown: the strictest view's minimum, or more if asked. Asking for less is refused."""
+    least = max((p.threshold for p in source.thresholds), default=DEFAULT_THRESHOLD)
+    if threshold is not None and threshold < least:
+        raise PolicyError(f"threshold {threshold} is below the minimum of {least}")
+    return threshold or least
+
+
 def release(source: Restricted) -> "Released":
     """Release the rows of a restricted frame; refused if any input is thresholded."""
     if isinstance(source, Shared):

@@ -8,6 +8,7 @@ query that breaks a rule fails while its plan is built.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +32,20 @@ from tandem.operators.policy import (
     Released,
     Shared,
     release,
+    required_threshold,
     restricted_join,
     threshold_aggregate,
 )
 from tandem.operators.sharing import share_merchant_users, share_open, share_provider_users, share_transactions
 from tandem.operators.snapshot import snapshot_orders
+from tandem.operators.suppression import hidden_counts, with_totals
 from tandem.plans.common import latest_customers, merchant_customers
+from tandem.session import path_token, work_dir
 from tandem.sources.tables import Tables
 
+# Daily sketches keep up to 2**SKETCH_BITS hashes each; beyond that many customers, the standard error is 0.8%.
+SKETCH_BITS = 14
+
 
 def _segmentation(spark: SparkSession, root: str, keys_u: tuple[str, ...], keys_p: tuple[str, ...],
                   salt: str | None, range: TimeRange | None, threshold: int, default: TimeRange = TRAINING_DAY,
@@ -244,6 +251,70 @@ def account_shopping_profile(spark: SparkSession, root: str) -> DataFrame:
     return release(restricted_join(t.wallet_users.select("provider_user_id", "email"), profiles, "email")).df.drop("email")
 
 
+def shared_customers_with_totals(spark: SparkSession, root: str, salt: str | None = None,
+                                 threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Shared customers by country and wallet tier with all totals; counts that could give a small group away are NULL.
+
+    A shared email counts once, with the country of its first customer id and the tier of its first account.
+    The counts, one per country and tier, are few; which to hide is decided on the driver.
+    """
+    t = Tables(spark, root)
+    salt = resolve_salt(spark, salt)
+    customers = latest_customers(t, salt, columns=("email", "country")).groupBy("hashed_email").agg(F.min_by("country", "id").alias("country"))
+    matched = match_accounts(customers, share_provider_users(t.wallet_users, salt)).map(
+        lambda df: df.groupBy("hashed_email", "country").agg(F.min_by("account_tier", "provider_user_id").alias("account_tier")))
+    least = required_threshold(matched, threshold)
+    counts = matched.df.groupBy("country", "account_tier").agg(F.count("*").alias("n")).collect()
+    values = with_totals({(r.country, r.account_tier): r.n for r in counts})
+    hidden = hidden_counts(values, least)
+    names = {"row": lambda key: ("country", key[1], None), "column": lambda key: ("tier", None, key[1]),
+             "cell": lambda key: ("cell", *key[1:]), "all": lambda key: ("all", None, None)}
+    rows = [(*names[key[0]](key), None if key in hidden else n) for key, n in values.items()]
+    return spark.createDataFrame(rows, "level string, country string, account_tier string, customers long")
+
+
+# Sets of UTC days that the overlap is asked for by default.
+DAY_SETS = {
+    "month": [f"2025-09-{day:02d}" for day in range(1, 31)],
+    "weekends": [f"2025-09-{day:02d}" for day in (6, 7, 13, 14, 20, 21, 27, 28)],
+    "snapshots": ["2025-09-23", "2025-09-24"],
+}
+
+
+def store_daily_overlaps(spark: SparkSession, root: str, path: str, salt: str | None = None, allow_egress: bool = True) -> DataFrame:
+    """Write one sketch per UTC day and tier of the shared customers who ordered on that day.
+
+    Refused unless the accounts' listing allows egress.
+    """
+    t = Tables(spark, root)
+    salt = resolve_salt(spark, salt)
+    ordered = t.shop_orders.select(F.col("user_id").alias("id"), utc_date(spark, "created_at").alias("day")).distinct()
+    customers = latest_customers(t, salt, columns=("email",)).select("id", "hashed_email").join(ordered, "id").select("hashed_email", "day")
+    matched = match_accounts(customers, share_provider_users(t.wallet_users, salt, allow_egress))
+    sketches = matched.df.groupBy("day", "account_tier").agg(F.theta_sketch_agg("hashed_email", SKETCH_BITS).alias("customers"))
+    return Released(sketches, matched.policies).export(path)
+
+
+def overlap_on_days(sketches: DataFrame, questions: dict[str, Sequence[str]], threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Shared customers with an order on any day of each set, per tier, from the stored sketches alone.
+
+    Numbers are exact up to 2**SKETCH_BITS customers and within 5% beyond. Groups below the threshold are left out.
+    """
+    if threshold < DEFAULT_THRESHOLD:
+        raise PolicyError(f"threshold {threshold} is below the minimum of {DEFAULT_THRESHOLD}")
+    asked = sketches.sparkSession.createDataFrame([(name, day) for name, days in questions.items() for day in set(days)], "question string, day string")
+    found = sketches.join(asked.withColumn("day", F.col("day").cast("date")), "day").groupBy("question", "account_tier").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("customers", SKETCH_BITS)).cast("double").alias("shared_customers"))
+    return found.where(F.col("shared_customers") >= threshold)
+
+
+def overlap_for_any_days(spark: SparkSession, root: str, salt: str | None = None, questions: dict[str, Sequence[str]] | None = None,
+                         threshold: int = DEFAULT_THRESHOLD, store: str | None = None, allow_egress: bool = True) -> DataFrame:
+    """Shared customers per tier who ordered on any chosen set of UTC days, answered from stored daily summaries."""
+    path = store or work_dir(spark, "daily-overlaps", path_token(root))
+    return overlap_on_days(store_daily_overlaps(spark, root, path, salt, allow_egress), questions or DAY_SETS, threshold)
+
+
 def share_provider_users_view(spark: SparkSession, root: str, salt: str | None = None) -> DataFrame:
     """The wallet accounts listing as its owner sees it."""
     t = Tables(spark, root)
@@ -275,8 +346,6 @@ def export_result(spark: SparkSession, root: str, path: str | None = None, fmt:
     The merchant listing is published here with egress on; with
     `allow_egress=False` (the clean-room default) nothing is written.
     """
-    from tandem.session import path_token, work_dir
-
     result = _enrichment(spark, root, salt, None, allow_egress=allow_egress)
     target = path or work_dir(spark, "exports", path_token(root), "user_enrichment")
     return result.export(target, fmt)
@@ -297,6 +366,8 @@ __all__ = [
     "overlap_size",
     "customer_overlap_list",
     "account_shopping_profile",
+    "shared_customers_with_totals",
+    "overlap_for_any_days",
     "share_provider_users_view",
     "share_transactions_view",
     "share_merchant_users_view",

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.functions.crypto import decrypt_token, encrypt_token, protect_keys
+from tandem.functions.digit_tokens import number_token, token_number
+from tandem.functions.hashing import salted_hash
 from tandem.functions.secrets import ENC_KEY_VARIABLE, MAC_KEY_VARIABLE, resolve_key, resolve_salt
+from tandem.operators.disclosure import anonymous_groups, latest_with_ties, risky_sets
 from tandem.operators.protect import (
     column_security as _column_security,
     mask_by_role,
@@ -125,3 +128,37 @@ def encrypted_key_join(spark: SparkSession, root: str, enc_key: bytes | None = N
         "provider_user_id", encrypt_token(F.col("email"), enc_key, mac_key).alias("email_token")
     )
     return merchant.join(wallet, "email_token", "inner").select("user_id", "provider_user_id").distinct()
+
+
+def tokenized_accounts(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Wallet accounts under tokens that look like account numbers, with their payments counted by token.
+
+    `restored_id` is the number that the key holder gets back from the token.
+    """
+    key = resolve_key(key, MAC_KEY_VARIABLE)
+    protect_keys(spark, key, key)
+    t = Tables(spark, root)
+    token = number_token(F.col("provider_user_id"), key).alias("account_token")
+    payments = t.wallet_transactions.select("provider_user_id", "transaction_id").distinct().groupBy("provider_user_id").agg(
+        F.count("transaction_id").alias("payment_count")).select(token, "payment_count")
+    accounts = t.wallet_users.select("provider_user_id", token)
+    return accounts.join(payments, "account_token", "left").select(
+        "provider_user_id", "account_token", token_number(F.col("account_token"), key).alias("restored_id"),
+        F.coalesce("payment_count", F.lit(0)).alias("payment_count"))
+
+
+def risky_column_sets(spark: SparkSession, root: str, columns: Sequence[str] | None = None, max_share: float = 0.01) -> DataFrame:
+    """The smallest sets of customer columns that together single out more than `max_share` of all customers."""
+    users = Tables(spark, root).shop_users
+    columns = columns or [c for c in users.columns if c not in ("id", "email")]
+    found, people = risky_sets(latest_with_ties(users.select(*{"id", "created_at", *columns})), "id", columns, max_share)
+    rows = [(",".join(names), n, people) for names, n in found]
+    return spark.createDataFrame(rows, "column_set string, singled_out long, customers long")
+
+
+def k_anonymous_customers(spark: SparkSession, root: str, salt: str | None = None, k: int = 110) -> DataFrame:
+    """Hashed emails of all customers with age and country coarse enough that each combination fits at least k people."""
+    salt = resolve_salt(spark, salt)
+    latest = latest_per_key(Tables(spark, root).shop_users.select("id", "created_at", "email", "age", "country")).where("email is not null")
+    people = latest.select(salted_hash(F.col("email"), salt).alias("hashed_email"), "age", "country")
+    return anonymous_groups(people, "hashed_email", k).select("hashed_email", "age_from", "age_to", "countries")

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tandem.functions.crypto import protect_keys
 from tandem.functions.hashing import normalized_hash, salted_hash
-from tandem.functions.secrets import resolve_salt
+from tandem.functions.secrets import MAC_KEY_VARIABLE, resolve_key, resolve_salt
 from tandem.operators.identity import fill_hashes, hash_audit, join_back, offer_function
+from tandem.operators.near_match import email_codes, near_codes, whole_code
+from tandem.operators.policy import Shared, release
+from tandem.operators.sharing import share_open
+from tandem.operators.snapshot import latest_per_key
 from tandem.session import path_token, work_dir
 from tandem.sources.storage import latest_version
 from tandem.sources.tables import Tables
@@ -117,3 +122,22 @@ __all__ = [
     "deidentified_view",
     "hash_coverage_audit",
 ]
+
+
+def near_email_matches(spark: SparkSession, root: str, key: bytes | None = None, accounts: Shared | None = None) -> DataFrame:
+    """Customers and wallet accounts whose emails are at most one typing error apart, found through keyed codes.
+
+    Some pairs two errors apart are found too. The similarity is 1 / (1 + e), with e the most edits that
+    lie between the emails. The wallet's codes come through an open exchange; a thresholded view is refused.
+    """
+    key = resolve_key(key, MAC_KEY_VARIABLE)
+    protect_keys(spark, key, key)
+    t = Tables(spark, root)
+    customers = whole_code(latest_per_key(t.shop_users.select("id", "created_at", "email")), "email", key).select("id", "whole")
+    wallet = whole_code(t.wallet_users, "email", key).select("provider_user_id", F.col("whole").alias("partner_whole"))
+    if accounts is None:
+        codes = email_codes(t.wallet_users, "email", key).toDF("partner_whole", "code", "partner_cut")
+        accounts = share_open(codes, "wallet_email_codes")
+    near = release(near_codes(email_codes(t.shop_users, "email", key), accounts)).df
+    return customers.join(near, "whole").join(wallet, "partner_whole").select(
+        "id", "provider_user_id", (1 / (1 + F.col("edits"))).alias("similarity"))

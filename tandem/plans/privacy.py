@@ -15,13 +15,17 @@ from tandem.operators.dp import (
     laplace,
     noisy_counts_and_sums,
     noisy_group_measures,
+    noisy_medians,
     one_group_per_unit,
     public_groups,
 )
+from tandem.operators.ledger import PrivacyLedger
 from tandem.operators.policy import restricted_join
 from tandem.operators.sharing import share_provider_users, share_transactions
 from tandem.operators.snapshot import latest_per_key, snapshot_orders
 from tandem.plans.common import merchant_customers
+from tandem.session import path_token, work_dir
+from tandem.sources.storage import replace_table
 from tandem.sources.tables import Tables
 
 # Clamp bounds of one customer's total spend in a release.
@@ -62,6 +66,19 @@ def dp_customer_segmentation(spark: SparkSession, root: str, salt: str | None =
     return noisy_counts_and_sums(per_unit, groups, "account_tier", epsilon, seed, with_sum=SPEND_BOUNDS)
 
 
+def _mean_payments(spark: SparkSession, root: str, salt: str | None, range: TimeRange | None) -> DataFrame:
+    """Mean payment of each matched email that has one, in one tier only: (account_tier, mean)."""
+    t = Tables(spark, root)
+    salt = resolve_salt(spark, salt)
+    rng = as_range(range, SEPTEMBER)
+    orders = snapshot_orders(t.shop_orders.select("order_id", "user_id", "created_at"), rng)
+    spend = spend_per_customer(orders, share_transactions(t.wallet_transactions))
+    joined = restricted_join(_matched(t, salt, rng, ("account_tier",)), spend, [("id", "user_id")]).df
+    by_tier = joined.where("_payments > 0 and account_tier is not null").groupBy("hashed_email", "account_tier").agg(
+        (F.sum("_spend").cast("double") / F.sum("_payments")).alias("mean"))
+    return by_tier.groupBy("hashed_email").agg(F.min(F.struct("account_tier", "mean")).alias("u")).select("u.*")
+
+
 def dp_average_payment(spark: SparkSession, root: str, salt: str | None = None, range: TimeRange | None = None,
                        epsilon: float = 1.0, seed: str | int | None = None) -> DataFrame:
     """Noisy number of shared customers and noisy average payment per wallet tier, each customer weighing the same.
@@ -73,17 +90,9 @@ def dp_average_payment(spark: SparkSession, root: str, salt: str | None = None,
     """
     if epsilon <= 0:
         raise ValueError("epsilon must be positive")
-    t = Tables(spark, root)
-    salt = resolve_salt(spark, salt)
-    rng = as_range(range, SEPTEMBER)
     seed = fresh_seed() if seed is None else seed
     protect(spark, str(seed))
-    orders = snapshot_orders(t.shop_orders.select("order_id", "user_id", "created_at"), rng)
-    spend = spend_per_customer(orders, share_transactions(t.wallet_transactions))
-    joined = restricted_join(_matched(t, salt, rng, ("account_tier",)), spend, [("id", "user_id")]).df
-    by_tier = joined.where("_payments > 0 and account_tier is not null").groupBy("hashed_email", "account_tier").agg(
-        (F.sum("_spend").cast("double") / F.sum("_payments")).alias("mean"))
-    units = by_tier.groupBy("hashed_email").agg(F.min(F.struct("account_tier", "mean")).alias("u")).select("u.*")
+    units = _mean_payments(spark, root, salt, range)
     low, high = SPEND_BOUNDS
     middle = (low + high) / 2
     value = F.least(F.greatest("mean", F.lit(low)), F.lit(high))
@@ -97,6 +106,18 @@ def dp_average_payment(spark: SparkSession, root: str, salt: str | None = None,
                       F.least(F.greatest(mean, F.lit(low)), F.lit(high)).alias("noisy_average_payment"))
 
 
+def dp_median_payment(spark: SparkSession, root: str, salt: str | None = None, range: TimeRange | None = None,
+                      epsilon: float = 1.0, seed: str | int | None = None) -> DataFrame:
+    """Noisy median payment per wallet tier for shared customers, each customer weighing the same.
+
+    Customers and their payments are those of `dp_average_payment`.
+    """
+    units = _mean_payments(spark, root, salt, range)
+    groups = public_groups(spark, "account_tier", ACCOUNT_TIERS, "string")
+    return noisy_medians(units, groups, "account_tier", "mean", SPEND_BOUNDS, epsilon, seed).withColumnRenamed(
+        "noisy_median", "noisy_median_payment")
+
+
 def dp_verified_user_counts(spark: SparkSession, root: str, salt: str | None = None,
                             range: TimeRange | None = None, epsilon: float = 1.0,
                             seed: str | int | None = None) -> DataFrame:
@@ -151,3 +172,40 @@ def dp_tier_spend_by_day(spark: SparkSession, root: str, salt: str | None = None
                                    "order_date date, account_tier string")
     return noisy_group_measures(per_unit, groups, ["order_date", "account_tier"], epsilon, max_days, seed,
                                 with_sum=SPEND_BOUNDS)
+
+
+# Releases that may be requested under a budget, each taking (spark, root, salt, epsilon).
+BUDGETED = {
+    "dp_aggregate": lambda spark, root, salt, epsilon: dp_aggregate(spark, root, epsilon),
+    "dp_customer_segmentation": lambda spark, root, salt, epsilon: dp_customer_segmentation(spark, root, salt, epsilon=epsilon),
+    "dp_verified_user_counts": lambda spark, root, salt, epsilon: dp_verified_user_counts(spark, root, salt, epsilon=epsilon),
+    "dp_average_payment": lambda spark, root, salt, epsilon: dp_average_payment(spark, root, salt, epsilon=epsilon),
+    "dp_median_payment": lambda spark, root, salt, epsilon: dp_median_payment(spark, root, salt, epsilon=epsilon),
+    "dp_tier_spend_by_day": lambda spark, root, salt, epsilon: dp_tier_spend_by_day(spark, root, salt, epsilon=epsilon),
+}
+REQUESTS = (("dp_customer_segmentation", 1), ("dp_verified_user_counts", 1), ("dp_customer_segmentation", 1.5),
+            ("dp_aggregate", 1), ("dp_aggregate", 0.5))
+
+
+def budgeted_releases(spark: SparkSession, root: str, salt: str | None = None, budget: float | str = 3,
+                      requests: tuple[tuple[str, float | str], ...] = REQUESTS, ledger: str | None = None,
+                      output: str | None = None) -> DataFrame:
+    """Answer (query, epsilon) requests in order while their epsilons fit the budget that the data still has.
+
+    The budget is one for all jobs and runs: the folder `ledger` keeps what is spent. A release is
+    recorded there before it is computed and written to `output`/request_no=<n>/<query>, so a failure may cost budget but
+    never shows a result that is not accounted for. A request that does not fit is refused, spends
+    nothing and writes nothing; smaller ones after it may still fit.
+    """
+    unknown = {query for query, _ in requests} - set(BUDGETED)
+    if unknown:
+        raise ValueError(f"not a differentially private release: {sorted(unknown)}")
+    book = PrivacyLedger(spark, ledger or work_dir(spark, "privacy-ledger", path_token(root)), budget)
+    output = output or work_dir(spark, "private-releases", path_token(root))
+    rows = []
+    for number, (query, epsilon) in enumerate(requests, 1):
+        released = book.spend(query, epsilon)
+        if released:
+            replace_table(BUDGETED[query](spark, root, salt, float(epsilon)), f"{output}/request_no={number}/{query}")
+        rows.append((number, query, float(epsilon), "released" if released else "refused", float(book.spent())))
+    return spark.createDataFrame(rows, "request_no long, query string, epsilon double, status string, spent_epsilon double")

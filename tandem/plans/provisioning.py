@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tandem.functions.secrets import resolve_salt
 from tandem.functions.time import INFERENCE_DAY, TRAINING_DAY, TimeRange, as_range
+from tandem.operators.as_of import as_of_join
 from tandem.operators.derive import (
     PROVIDER_USERS_SCHEMA,
     TRANSACTIONS_SCHEMA,
@@ -85,6 +86,14 @@ def base_order_totals(spark: SparkSession, root: str, range: TimeRange | None =
     return _base_order_totals(t.shop_orders, t.shop_order_items, t.shop_users, rng)
 
 
+def orders_as_placed(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with the customer record that was valid when it was placed; NULLs if there was none yet."""
+    t = Tables(spark, root)
+    orders = t.shop_orders.select("order_id", "user_id", F.col("created_at").alias("ordered_at"))
+    records = t.shop_users.select(F.col("id").alias("user_id"), F.col("created_at").alias("record_created_at"), "email", "city", "state", "country")
+    return as_of_join(orders, records, "user_id", "ordered_at", "record_created_at", ["email", "city", "state", "country"])
+
+
 def exact_half_sample(spark: SparkSession, root: str, range: TimeRange | None = None,
                       fraction: float = 0.5, seed: int | str = 42) -> DataFrame:
     """Exactly floor(n * fraction) of the live base orders, repeatably.

@@ -1,7 +1,8 @@
 """The wallet's JSON-lines payment feed: validation, typing, quarantine, de-duplication.
 
-Each feed row holds one line of text. A line is parsed once, as the only item
-of a JSON array: so a second object or anything else after the first shows.
+Each feed row holds one line of text. A line is read as the only item of a JSON
+array and as the only field of a JSON object. A parser stops at the bracket that closes
+what it reads, so text after an early closing bracket passes one of them at most.
 Values keep their JSON types until they are checked against the declared ones.
 No Python runs per line.
 """
@@ -55,8 +56,9 @@ def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
     blank = raw.isNull() | (F.length(trimmed) == 0)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedFieldNames": "false"}
     items = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<map<string,variant>>", strict)
-    parsed = feed.select("*", blank.alias("_blank"), items.alias("_items"))
-    fields = F.when(F.size("_items") == 1, F.col("_items")[0])
+    field = F.from_json(F.concat(F.lit('{"line":'), raw, F.lit("}")), "map<string,variant>", strict)
+    parsed = feed.select("*", blank.alias("_blank"), items.alias("_items"), (F.size(field) == 1).alias("_alone"))
+    fields = F.when(F.col("_alone") & (F.size("_items") == 1), F.col("_items")[0])
     values = [fields[name].alias(name) for name in PAYMENT_FIELDS]
     parsed = parsed.select(*feed.columns, "_blank", fields.isNotNull().alias("_object"), F.struct(*values).alias("_v"))
 
@@ -70,13 +72,13 @@ def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
         return v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(True))
 
     amount_text = value("transaction_amount", "STRING", "string")
+    amount = F.coalesce(value("transaction_amount", "BIGINT|DOUBLE|FLOAT|DECIMAL", "double"),
+                        F.when(amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast("double")))
     typed = {
         "transaction_id": value("transaction_id", "STRING", "string"),
         "order_id": value("order_id", "BIGINT", "bigint"),
         "provider_user_id": value("provider_user_id", "BIGINT", "bigint"),
-        "transaction_amount": F.coalesce(
-            value("transaction_amount", "BIGINT|DOUBLE|FLOAT|DECIMAL", "double"),
-            F.when(amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast("double"))),
+        "transaction_amount": F.when(F.abs(amount) < float("inf"), amount),  # too large a number reads as infinity
         "transaction_timestamp": _instant(value("transaction_timestamp", "STRING", "string")),
         "status": value("status", "STRING", "string"),
     }

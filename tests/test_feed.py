@@ -56,6 +56,15 @@ def _feed(spark, lines):
     return spark.createDataFrame(rows, "feed_file string, line_no long, line string, received_at timestamp")
 
 
+def test_text_around_an_object_is_malformed(spark):
+    # Made-up feed lines: a good object with more text before or after it, and an amount too large for a number.
+    good = '{"transaction_id": "t1", "order_id": 1, "provider_user_id": 2}'
+    around = ["%s] junk", "%s],[{}", "%s,{}", "%s} junk", "%s},{}", '%s,"b":{}', "%s %s", "[%s]", "%s,", "x%s", "%s]", "%s}"]
+    lines = [text.replace("%s", good) for text in around] + [f" {good} ", good[:-1] + ', "transaction_amount": 1e999}']
+    reasons = [r._reason for r in parse_feed(_feed(spark, lines)).orderBy("line_no").collect()]
+    assert reasons == ["malformed"] * len(around) + [None, "bad_type"]
+
+
 def test_rules_on_made_up_lines(spark):
     # Made-up feed lines, one per rule.
     good = '{"transaction_id": "t1", "order_id": 1, "provider_user_id": 2, "transaction_amount": "12.50", ' \

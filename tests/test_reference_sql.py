@@ -11,6 +11,7 @@ from .reference import duck, duck_rows, rows
 JOBS = {
     "merchant_snapshot": provisioning.merchant_snapshot,
     "base_order_totals": provisioning.base_order_totals,
+    "orders_as_placed": provisioning.orders_as_placed,
     "exact_half_sample": provisioning.exact_half_sample,
     "dense_provider_ids": provisioning.dense_provider_ids,
     "derive_provider_users": provisioning.derive_provider_users,
