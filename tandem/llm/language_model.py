@@ -15,6 +15,8 @@ BLOCK_BYTES = 6 << 20
 # One training document in this many is kept from the counts to learn the weights.
 DELETED = 10
 END = b""  # no word is empty
+# Texts whose tokens are scored at once.
+SLICE_ROWS = 256
 
 
 class _Numbers(dict):
@@ -144,6 +146,12 @@ def _bucket(contexts: np.ndarray) -> np.ndarray:
     return np.frexp(contexts.astype(float))[1]
 
 
+def _in_slices(run, *lists: pa.Array) -> pa.Array:
+    """Apply a function to the rows of list columns in slices, so that its work arrays stay small."""
+    cuts = range(0, max(len(lists[0]), 1), SLICE_ROWS)
+    return pa.concat_arrays([run(*[column.slice(at, SLICE_ROWS) for column in lists]) for at in cuts])
+
+
 BUCKETS = 64
 _STEPS = 4  # steps for each factor of two when estimates are grouped to learn the weights
 
@@ -154,7 +162,7 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _cells(batches):
     """Group the tokens of deleted texts by bucket and by their two estimates, to a quarter of a power of two."""
-    for batch in batches:
+    for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, len(whole), SLICE_ROWS)):
         words, sizes = _flat(batch.column("kept_words"))
         if not len(words):
             continue
@@ -229,9 +237,12 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     tokens, kept_tokens = sum(r[1] for r in sizes), sum(r[1] for r in sizes if r[0] == 0)
 
     @F.arrow_udf("double")
-    def shares(words: pa.Array) -> pa.Array:  # each distinct word adds up to 1 over all its occurrences
-        flat, n = _flat(words)
-        return pa.array(np.add.reduceat(1 / flat, np.cumsum(n) - n) if len(n) else np.zeros(0))
+    def shares(word_lists: pa.Array) -> pa.Array:  # each distinct word adds up to 1 over all its occurrences
+        def run(words: pa.Array) -> pa.Array:
+            flat, n = _flat(words)
+            return pa.array(np.add.reduceat(1 / flat, np.cumsum(n) - n) if len(n) else np.zeros(0))
+
+        return _in_slices(run, word_lists)
 
     vocabulary = round(training.agg(F.sum(shares("words"))).first()[0] or 0)
     cells = counts.where("part = 1").select("kept_words", "kept_pairs").mapInArrow(
@@ -239,8 +250,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     cells = np.array([tuple(r) for r in cells.collect()], np.int64).reshape(-1, 4)
     weights = learn_weights(cells[:, :3], cells[:, 3], kept_tokens, vocabulary)
 
-    @F.arrow_udf("struct<known: long, base: double, score: double>")
-    def score(word_lists: pa.Array, pair_lists: pa.Array) -> pa.Array:
+    def score_slice(word_lists: pa.Array, pair_lists: pa.Array) -> pa.Array:
         (words, n), (pairs, _) = _flat(word_lists), _flat(pair_lists)
         contexts = _contexts(words, n) if len(n) else words
         mix = weights[_bucket(contexts)]
@@ -250,6 +260,10 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         sums = [np.add.reduceat(v, starts) if len(n) else v for v in ((words > 0).astype(np.int64), base, np.log10(chance))]
         return pa.StructArray.from_arrays([*map(pa.array, sums)], ["known", "base", "score"])
 
+    @F.arrow_udf("struct<known: long, base: double, score: double>")
+    def score(word_lists: pa.Array, pair_lists: pa.Array) -> pa.Array:
+        return _in_slices(score_slice, word_lists, pair_lists)
+
     scored = counts.select("key", "part", F.size("words").cast("long").alias("n_tokens"), score("words", "pairs").alias("s"))
     return scored.select(F.col("key").alias(key), (F.col("part") == 2).alias("held_out"), "n_tokens",
                          F.col("s.known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
