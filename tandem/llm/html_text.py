@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,17 +25,35 @@ style svg template textarea title video""".split())
 SKIPPED_NAMES = set("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments cookie
 cookies consent disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related
 share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# A header named with one of these is the article's own.
+ARTICLE_NAMES = set("article entry post story".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _NAMES = re.compile(r"[a-z]+")
 # Characters a tag from which a line is text on any page, and beyond which more of them say nothing more.
 TEXT_RATIO, FULL_RATIO = 20, 100
 
 
+def surrounds(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Does a class, id or role name something that surrounds an article?
+
+    Inside an article, only whole names count: `comments` does, `related-work` is a part of the article.
+    Headings are not judged by their id there.
+    """
+    used = ("class", "role") if in_article and tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(v for k, v in attrs if v and k in used).lower()
+    if in_article:
+        return not SKIPPED_NAMES.isdisjoint(names.split())
+    words = set(_NAMES.findall(names))
+    return not (SKIPPED_NAMES - {"header"} if words & ARTICLE_NAMES else SKIPPED_NAMES).isdisjoint(words)
+
+
 class _Lines(HTMLParser):
     """Collects a page's lines with the tags each took and the region it lies in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, skipped, region
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, skipped, region, in an article
+        self.often: Counter[str] = Counter()  # open elements by tag
         self.parents = [0]  # of each region; region 0 is the page
         self.sections: dict[int, int] = {}  # the region that all sections of a region share
         self.articles: set[int] = set()
@@ -58,15 +77,14 @@ class _Lines(HTMLParser):
             return
         if tag == "p" or tag == "li":  # their end tags may be left out
             self.leave(tag, until=REGIONS | {"ul", "ol"})
-        _, skipped, region = self.open[-1] if self.open else ("", False, 0)
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
+        _, skipped, region, in_article = self.open[-1] if self.open else ("", False, 0, False)
         skipped = skipped or tag in SKIPPED or tag == "header" and not in_article
         if not skipped and tag not in ("html", "body", "article", "main", "h1"):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            skipped = bool(named) and not SKIPPED_NAMES.isdisjoint(_NAMES.findall(named))
+            skipped = surrounds(tag, attrs, in_article)
         if not in_article and (tag in REGIONS or tag == "h1"):
             region = self.region_of(tag, region)
-        self.open.append((tag, skipped, region))
+        self.open.append((tag, skipped, region, in_article or tag in ("article", "main")))
+        self.often[tag] += 1
 
     def region_of(self, tag: str, parent: int) -> int:
         """The region of an element outside articles: a new one, but sections side by side are parts of one."""
@@ -89,8 +107,11 @@ class _Lines(HTMLParser):
         self.leave(tag)
 
     def leave(self, tag: str, until: set[str] = frozenset()) -> None:
+        if not self.often[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                self.often.subtract(t for t, *_ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in until:
