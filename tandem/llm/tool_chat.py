@@ -13,6 +13,8 @@ from tandem.llm.common import numbered, stored
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|FLOAT|DECIMAL.*)", "boolean": "BOOLEAN",
          "array": "ARRAY.*", "object": "OBJECT.*"}
 CALL = ["conv_id", "call_id"]
+# Spark parses JSON texts into at most 16 MB.
+LONGEST_ARGUMENTS = 15 << 20
 
 
 def canonical(json: Column) -> Column:
@@ -20,6 +22,18 @@ def canonical(json: Column) -> Column:
     return F.to_json(F.try_parse_json(json))
 
 
+def quoted(text: Column) -> Column:
+    """A text as JSON string; null stays null."""
+    whole = F.to_json(F.struct(text.alias("t")))
+    return F.when(text.isNotNull(), F.substr(whole, F.lit(6), F.length(whole) - 6))
+
+
+def json_object(**fields: Column) -> Column:
+    """JSON object of fields given as JSON texts, without those that are null."""
+    pairs = [F.concat(F.lit(f'"{name}":'), value) for name, value in fields.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+
+
 def argument_error(arguments: Column, parameters: Column, required: Column) -> Column:
     """First fault of a call's arguments, null if they fit.
 
@@ -36,6 +50,7 @@ def argument_error(arguments: Column, parameters: Column, required: Column) -> C
         return F.when(F.size(names) > 0, F.concat(F.lit(fault + ": "), F.array_min(names)))
 
     return (F.when(parameters.isNull(), "unknown tool")
+            .when(F.octet_length(arguments) > LONGEST_ARGUMENTS, "arguments are too long to check")
             .when(F.try_parse_json(arguments).isNull() | types.isNull(), "arguments are not a JSON object")
             .otherwise(F.coalesce(first("missing", missing), first("unexpected", unknown), first("wrong type", wrong))))
 
@@ -117,13 +132,12 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     def with_error(fault: Column) -> Column:
         return F.nullif(F.concat_ws("; ", F.when(F.col("repeated"), "repeated id"), fault), F.lit("")).alias("error")
 
+    # Fields are written in the order of their names. Only arguments are parsed, as parsers refuse very long texts.
     text = F.coalesce("text", F.lit(""))
-    call = F.to_json(F.struct(
-        F.lit("assistant").alias("role"), text.alias("content"), F.struct(
-            F.col("call_id").alias("id"), F.col("tool").alias("name"),
-            F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.array("arguments"))).alias("arguments")).alias("tool_call")))
-    reply = F.to_json(F.struct(F.lit("tool").alias("role"), text.alias("content"), F.col("call_id").alias("id")))
-    plain = F.to_json(F.struct("role", text.alias("content")))
+    call = json_object(arguments=F.coalesce(canonical(F.col("arguments")), quoted(F.col("arguments"))), id=quoted(F.col("call_id")), name=quoted(F.col("tool")))
+    call = json_object(content=quoted(text), role=F.lit('"assistant"'), tool_call=call)
+    reply = json_object(content=quoted(text), id=quoted(F.col("call_id")), role=F.lit('"tool"'))
+    plain = json_object(content=quoted(text), role=quoted(F.col("role")))
     order_by = ["conv_id", "ready", "depth", "place", "call_id", "kind", "turn", "mark"]
     called = rows.where(is_call).join(call_places, "row").join(
         tools.select(F.col("name").alias("tool"), "parameters", "required"), "tool", "left").select(
@@ -137,5 +151,4 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     placed = numbered(called.unionByName(replied).unionByName(others), *order_by)
     starts = placed.groupBy("conv_id").agg(F.min("position").alias("start"))
     return placed.join(starts, "conv_id").select(
-        "conv_id.conv_id", (F.col("position") - F.col("start")).alias("position"), canonical(F.col("message")).alias("message"),
-        "call_id", "error")
+        "conv_id.conv_id", (F.col("position") - F.col("start")).alias("position"), "message", "call_id", "error")
