@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm.common import BLANKS, stored
+from tandem.llm.common import BLANKS, free_name, stored
 
 # Bits of the filter, a fixed 16 MB to broadcast. With about 10 bits for each row,
 # 4% of the unrepeated rows are shuffled needlessly; results are the same with any size.
@@ -71,9 +71,7 @@ def drop_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Rows whose text is surely unique are passed on as they are; only the others are shuffled.
     """
-    sha, flag = "_sha", "_maybe"
-    while {sha, flag} & set(docs.columns):
-        sha, flag = sha + "_", flag + "_"
+    sha, flag = free_name(docs, "sha"), free_name(docs, "maybe")
     hashed = docs.withColumn(sha, text_hash(text))
     repeats = stored(repeated_filter(stored(hashed.select(sha), "text-hashes"), sha, bits), "repeat-filter")
     flagged = with_possible_repeats(hashed, sha, repeats, flag, bits)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm.common import stored, utf8
+from tandem.llm.common import free_name, stored, utf8
 from tandem.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -216,8 +216,10 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     groups = _grouped(docs, key, text, shingle_words, max_bits)
     stays = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("hash") == F.col("first.hash"))
-    gone = groups.where(~stays).select(F.col("key").alias("_gone_key"), F.col("hash").alias("_gone_hash")).distinct()
-    return docs.join(gone, docs[key].eqNullSafe(F.col("_gone_key")) & (F.xxhash64(docs[text]) == F.col("_gone_hash")), "left_anti")
+    name, digest = free_name(docs, "gone_key"), free_name(docs, "gone_hash")
+    # Once written, the keys' size is known: Spark broadcasts them if they are few, and no text is shuffled.
+    gone = stored(groups.where(~stays).select(F.col("key").alias(name), F.col("hash").alias(digest)).distinct(), "near-copies")
+    return docs.join(gone, docs[key].eqNullSafe(F.col(name)) & (F.xxhash64(docs[text]) == F.col(digest)), "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

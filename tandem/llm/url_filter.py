@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm.common import stored
+from tandem.llm.common import free_name, stored
 
 # (verdict, rule): a host, then a path prefix. The host stands for its subdomains too.
 SITE_RULES = (
@@ -67,7 +67,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     without a token are filed under the empty token, which every URL has.
     """
     rows = urls.drop("host", "path", "rule", "verdict").withColumns({"host": host_of(urls[url]), "path": path_of(urls[url])})
-    address = F.concat("host", "path")
+    own, address = free_name(rows, "own_address"), F.concat("host", "path")
     tokens = F.array_union(F.regexp_extract_all(F.col("address"), F.lit(_TOKEN), F.lit(0)), F.array(F.lit("")))
     held = stored(rows.select(address.alias("address")).distinct().select("address", F.explode(tokens).alias("token")), "url-tokens")
     wanted = rules.select("*", F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))).alias("token"))
@@ -76,11 +76,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("urls"), "token"))["token"].alias("token"))
     fits = held.join(filed, "token").where(F.rlike("address", F.col("pattern")))
     best = fits.groupBy("address").agg(F.max(F.struct("site", F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
-    judged = rows.withColumn("_address", address).join(best, F.col("_address") == F.col("address"), "left")
+    found = best.select(F.col("address").alias(own), F.col("best").alias(f"{own}_best"))
+    judged = rows.join(found, address == F.col(own), "left")
     return judged.withColumns({
-        "rule": F.when(F.col("best.site"), F.col("best.rule")),
-        "verdict": F.coalesce("best.verdict", F.lit(default)),
-    }).drop("_address", "address", "best")
+        "rule": F.when(F.col(f"{own}_best.site"), F.col(f"{own}_best.rule")),
+        "verdict": F.coalesce(f"{own}_best.verdict", F.lit(default)),
+    }).drop(own, f"{own}_best")
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
