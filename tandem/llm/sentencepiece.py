@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm.common import stored
+from tandem.llm.common import free_name, stored
 from tandem.llm.word_cache import WordCache
 
 MODEL = "piece_bpe_32k.model"
@@ -20,8 +20,8 @@ SPACE = "▁"
 # Characters of a chunk. Longer documents are cut into chunks that separate tasks segment.
 CHUNK = 1 << 15
 NEVER = -np.inf
-# Distinct parts of texts that a Python worker remembers, some 150 MB.
-REMEMBERED = 400_000
+# Distinct parts of texts that a Python worker remembers, some 75 MB.
+REMEMBERED = 200_000
 
 
 class Pieces:
@@ -194,12 +194,13 @@ def _giant(docs: DataFrame, model_file: str, text: str, chunk: int) -> DataFrame
     """(row, ids) of documents with a `row` number, segmented chunk by chunk."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, _ = loaded(model_file)
         for batch in batches:
             for row, value in zip(batch.column("row").to_pylist(), batch.column("text")):
                 full = normal(value.as_py())
                 for at in range(0, len(full), chunk):
                     yield pa.RecordBatch.from_pylist([{
-                        "row": row, "at": at // chunk, "size": min(chunk, len(full) - at), "part": full[at:at + chunk + 64]}])
+                        "row": row, "at": at // chunk, "size": min(chunk, len(full) - at), "part": full[at:at + chunk + pieces.longest]}])
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, _ = loaded(model_file)
@@ -241,7 +242,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "id
     array. Rows may repeat. `model_file` is a path that all executors reach.
     """
     long = F.coalesce(F.length(text), F.lit(0)) > chunk
-    row = "row" if "row" not in docs.columns else max(docs.columns, key=len) + "_row"
+    row = free_name(docs, "row")
     rest = docs.where(~long).withColumn(into, _short(model_file, F.coalesce(F.col(text), F.lit(""))))
     giants = stored(docs.where(long).withColumn(row, F.monotonically_increasing_id()), "giant-texts")
     numbered = giants.select(F.col(row).alias("row"), text)
