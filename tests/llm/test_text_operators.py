@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -188,6 +189,51 @@ def test_every_part_of_an_article_stays(holder, part):
         "Title", "One", *plain[:3], prose(9, 9000), "a", "1", "b", "2", plain[3], "x", "y", *plain[4:]]
 
 
+@pytest.mark.parametrize("part", ['<h2 id="related-work">Related work</h2>', '<section id="social-history"><p>Said.</p></section>',
+                                  '<p class="share-price">Up.</p>', '<div class="entry-header"><h1>Title</h1></div>', '<h3 id="comments">On comments</h3>'])
+def test_names_in_an_article_do_not_drop_its_parts(part):
+    text = re.sub("<[^>]*>", "", part)
+    for page in (f"<article>{part}<p>{prose(1, 40)}</p></article>", f"<article><div>{part}</div><p>{prose(1, 40)}</p></article>"):
+        assert html_text.main_text(page + '<div class="comments">no</div>') == f"{text}\n{prose(1, 40)}"
+    assert html_text.main_text(f'<article><p>{prose(1, 40)}</p><div class="comments">no</div></article>') == prose(1, 40)
+    assert html_text.main_text('<div class="entry-header"><h1>Title</h1></div><div><p>' + prose(1, 40) + "</p></div>") == "Title\n" + prose(1, 40)
+
+
+def test_unclosed_tags_take_linear_time():
+    page = lambda n: "<b>" * n + "text" + "</i>" * n
+    took = []
+    for n in (20_000, 200_000):
+        start = time.process_time()
+        assert html_text.main_text(page(n)) == "text"
+        took.append(time.process_time() - start)
+    assert took[1] < 40 * took[0]
+
+
+def test_pages_through_spark(spark, tmp_path):
+    rows = [(1, "u", "<article><p>One &amp; two</article>"), (2, None, None), (3, "u", ""), (3, "u", "")]
+    for own in (rows, []):
+        spark.createDataFrame(own, "page_id long, url string, html string").write.mode("overwrite").parquet(f"{tmp_path}/pages.parquet")
+        got = sorted(tuple(r)[::2] + (r.n_chars,) for r in html_text.page_texts(spark, str(tmp_path)).collect())
+        assert got == ([(1, "One & two", 9), (2, "", 0), (3, "", 0), (3, "", 0)] if own else [])
+
+
+def test_columns_may_have_any_name(spark):
+    """Extra columns named like the operators' own helper columns pass through unchanged."""
+    names = """address row row_ids sha maybe maybe_bucket0 maybe_bits0 _maybe_bucket0 _gone_key gone_key gone_hash own_address best ids_ token
+    component first hash a b anchor slot bucket _size _key _from _row _position draw size copies""".split()
+    table = spark.createDataFrame([(i, prose(i % 5, 40), "s", "http://x.net/es/") for i in range(12)], "doc_id long, text string, source string, url string")
+    table = table.withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    model = os.path.join(os.environ.get("TOKENIZER_DIR", ""), sentencepiece.MODEL)
+    jobs = [exact_dedup.drop_duplicate_texts, simhash.drop_near_duplicates, mixing.mix, quality_rules.keep_good,
+            lambda t: url_filter.judge_urls(t, url_filter.rule_table(spark))]
+    if os.path.exists(model):
+        jobs.append(lambda t: sentencepiece.encode(t, model, chunk=100))
+    for job in jobs:
+        got = job(table)
+        assert set(table.columns) <= set(got.columns)
+        assert all(r[n] == f"{n}{r.doc_id}" for r in got.collect() for n in names)
+
+
 def plain_repeats(w):
     seen = collections.Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
     return len({j for i in range(len(w) - 7) if seen[tuple(w[i:i + 8])] > 1 for j in range(i, i + 8)})
@@ -350,6 +396,19 @@ def test_tool_chats(spark):
                       "e": "arguments are not a JSON object", "g": "wrong type: n"}
 
 
+def test_chats_may_be_empty_or_very_long(spark):
+    """Made-up chat turns: one text and one call's arguments of 20 million characters."""
+    schema = MESSAGES + ", message string, row long"
+    tools = spark.createDataFrame([("f", {"s": "string"}, [])], TOOL)
+    assert tool_chat.format_chats(spark.createDataFrame([], schema), tools).count() == 0
+    rows = [(1, "user", 1, "x", None, None, None, "", "m", 0), (1, "assistant", 2, None, "a", None, "f", '{"s":"x"}', "m", 0)]
+    messages = spark.createDataFrame(rows, schema).withColumn("text", F.when(F.col("turn") == 1, F.repeat("text", F.lit(20_000_000)))).withColumn(
+        "arguments", F.when(F.col("turn") == 2, F.concat(F.lit('{"s":"'), F.repeat(F.lit("y"), F.lit(20_000_000)), F.lit('"}'))))
+    got = tool_chat.format_chats(messages, tools).orderBy("position").select(F.length("message").alias("n"), F.left("message", F.lit(12)).alias("m"), "error").collect()
+    assert [(r.m, r.n > 20_000_000) for r in got] == [('{"content":"', True)] * 2
+    assert got[1].error == "arguments are too long to check"
+
+
 def test_empty_tables(spark, none):
     assert simhash.near_duplicates(none).count() == 0 and exact_dedup.duplicate_report(none).count() == 0
     assert mixing.mix(none).count() == 0 and exact_dedup.drop_duplicate_texts(none).count() == 0
