@@ -22,9 +22,10 @@ from tandem.sources.storage import written_once
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
-# Word pairs are counted in 2**PAIR_BITS slots. The slots that reach the minimum are known to all
-# tasks as a bitmap of 32 MB, whatever the size of the corpus.
-PAIR_BITS = 28
+# Before phrases are counted, pairs and triples of words are counted in 2**SLOT_BITS slots each. All tasks
+# know the slots that reach the minimum, as bitmaps of 32 MB whatever the size of the corpus.
+SLOT_BITS = 28
+FILTERED = (2, 3)
 
 # Phrases never cross these characters.
 _ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
@@ -67,31 +68,43 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
     yield block()
 
 
-def _pair_slots(ids: np.ndarray, group: np.ndarray, words: pa.Array, groups: list, bits: int) -> np.ndarray:
-    """Slot of each word and the next one; -1 where a piece ends."""
-    digest = lambda items: np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
-    own, of_group = digest(words.to_pylist())[ids], digest(groups)[group]
-    slots = ((own[:-1] + of_group[:-1]) * _MIX[0] ^ own[1:]) * _MIX[1] >> np.uint64(64 - bits)
-    return np.where((ids[:-1] > 0) & (ids[1:] > 0), slots.astype(np.int64), -1)
-
+def _slots(ids: np.ndarray, group: np.ndarray, words: pa.Array, groups: list, bits: int, filters: list) -> list[np.ndarray]:
+    """Slot of the 2 words from each position on, of the 3 words, and so on; -1 where no phrase can be frequent.
 
-def _count_pairs(bits: int):
+    There is one more entry than filters: a sequence is given up if a shorter one inside it is in no full slot.
+    """
+    digest = lambda items: np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
+    own, sequence = digest(words.to_pylist())[ids], digest(groups)[group]
+    able, found = ids > 0, []
+    for size in range(2, len(filters) + 3):
+        sequence = (sequence[:-1] + own[size - 2:-1]) * _MIX[0] if size == 2 else sequence[:-1]
+        sequence = (sequence ^ own[size - 1:]) * _MIX[1]
+        able = able[:-1] & able[1:]
+        slots = np.where(able, (sequence >> np.uint64(64 - bits)).astype(np.int64), -1)
+        found.append(slots)
+        if size - 2 < len(filters):
+            able = able & (filters[size - 2][slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+    return found
+
+
+def _count_slots(bits: int, known: list):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = [f.value for f in known]
         for block in _word_blocks(batches):
-            slots, n = np.unique(_pair_slots(*block, bits), return_counts=True)
+            slots, n = np.unique(_slots(*block, bits, filters)[-1], return_counts=True)
             new = slots >= 0
             yield pa.RecordBatch.from_arrays([pa.array(slots[new]), pa.array(n[new])], ["slot", "n"])
 
     return run
 
 
-def frequent_pairs(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """Bitmap of the slots hit by at least `min_count` pairs of neighbouring words.
+def full_slots(texts: DataFrame, min_count: int, bits: int, known: list) -> np.ndarray:
+    """Bitmap of the slots hit at least `min_count` times by sequences one word longer than the known filters'.
 
-    A pair that occurs that often has its slot set. Few others do, while there are
+    A sequence that occurs that often has its slot set. Few others do, while there are
     not many more words than slots times `min_count`.
     """
-    slots = texts.mapInArrow(_count_pairs(bits), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    slots = texts.mapInArrow(_count_slots(bits, known), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     full = slots.where(F.col("n") >= min_count).select((F.col("slot") + 1).alias("slot"))
     maps = full.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
@@ -101,20 +114,23 @@ def frequent_pairs(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
     return bitmap
 
 
-def _windows(pairs, bits: int, longest: int):
-    """The longest window at each word, cut before the first pair that is too rare for any phrase."""
+def _windows(known: list, bits: int, longest: int):
+    """The longest window at each word, cut before the first pair or triple that is too rare for any phrase."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = pairs.value
+        filters = [f.value for f in known]
         names = ["group", *(f"w{i}" for i in range(1, longest + 1)), "n"]
         for ids, group, words, groups in _word_blocks(batches):
-            slots = _pair_slots(ids, group, words, groups, bits)
-            go_on = np.r_[(slots >= 0) & (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool), np.zeros(longest, bool)]
+            frequent = []  # by size from 2 on: does a frequent sequence start here?
+            for slots, bitmap in zip(_slots(ids, group, words, groups, bits, filters), filters):
+                full = (slots >= 0) & (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                frequent.append(np.r_[full, np.zeros(len(ids) + longest - len(full), bool)])
             length = np.ones(len(ids), np.int64)
-            more = go_on[:len(ids)]
-            for i in range(1, longest):
+            more = np.ones(len(ids), bool)
+            for size in range(2, longest + 1):  # the last words of a window must be frequent together
+                known_size = min(size, len(filters) + 1)
+                more = more & frequent[known_size - 2][size - known_size:][:len(ids)]
                 length += more
-                more = more & go_on[i:len(ids) + i]
             named = pa.array(groups, pa.string())
             alone = np.flatnonzero((length == 1) & (ids > 0))
             single, n = np.unique(group[alone] * len(words) + ids[alone], return_counts=True)
@@ -131,7 +147,7 @@ def _windows(pairs, bits: int, longest: int):
 
 
 def phrase_counts(docs: DataFrame, group: str = "lang", text: str = "text", longest: int = LONGEST,
-                  min_count: int = MIN_COUNT, pair_bits: int = PAIR_BITS) -> DataFrame:
+                  min_count: int = MIN_COUNT, slot_bits: int = SLOT_BITS) -> DataFrame:
     """Occurrences of words and phrases by group: (group, size, phrase, n).
 
     Words and phrases below `min_count` are left out. The row of size 0 counts all words of the group.
@@ -139,9 +155,11 @@ def phrase_counts(docs: DataFrame, group: str = "lang", text: str = "text", long
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(group), F.lit("und")).alias("group"), utf8(text).alias("text"))
-    pairs = spark.sparkContext.broadcast(frequent_pairs(texts, min_count, pair_bits))
+    known: list = []
+    for _ in FILTERED:
+        known.append(spark.sparkContext.broadcast(full_slots(texts, min_count, slot_bits, known)))
     columns = [f"w{i}" for i in range(1, longest + 1)]
-    windows = texts.mapInArrow(_windows(pairs, pair_bits, longest),
+    windows = texts.mapInArrow(_windows(known, slot_bits, longest),
                                f"group string, {', '.join(f'{c} binary' for c in columns)}, n long")
     sums = windows.rollup("group", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     size = F.lit(longest) - F.bit_count("summed")

@@ -45,11 +45,11 @@ def texts():
     return docs + docs[:20]
 
 
-@pytest.mark.parametrize("pair_bits", [4, 20])  # with 16 slots, every pair passes the filter
-def test_phrases_equal_a_plain_count(spark, pair_bits, monkeypatch):
+@pytest.mark.parametrize("slot_bits", [4, 20])  # with 16 slots, every sequence passes the filter
+def test_phrases_equal_a_plain_count(spark, slot_bits, monkeypatch):
     monkeypatch.setattr(phrases, "_SECTION", 500)
     docs = spark.createDataFrame([(i, t, lang, "x", 0) for i, (t, lang) in enumerate(texts())], SCHEMA).repartition(5)
-    found = phrases.best_phrases(phrases.phrase_counts(docs, min_count=5, pair_bits=pair_bits), top=40).collect()
+    found = phrases.best_phrases(phrases.phrase_counts(docs, min_count=5, slot_bits=slot_bits), top=40).collect()
     assert sorted(map(tuple, found)) == plain_phrases(texts(), 5, 40)
 
 
