@@ -46,7 +46,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerpri
     docs = docs.withColumn(words, F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANKS)))
 
     # Each bin also gets the largest hash it can hold, so that none is missing after sorting.
-    guards = F.transform(F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1)), lambda b: F.shiftleft(b.cast("long"), 64 - BIN_BITS).bitwiseOR(F.lit(_REST)))
+    guards = F.array(*[F.lit((b << 64 - BIN_BITS) | _REST).cast("long") for b in range(-BINS // 2, BINS // 2)])
     starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
     shingles = F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, shingle_words)]))
     docs = docs.withColumn(hashes, F.sort_array(F.concat(shingles, guards)))
