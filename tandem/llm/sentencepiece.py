@@ -181,11 +181,18 @@ def _lists(ids: list[np.ndarray]) -> pa.Array:
 
 
 def _short(model_file: str, text: Column) -> Column:
-    @F.arrow_udf("array<int>")
+    """Struct of a text's `ids` and whether they decode to it again (`same`), both from one Python worker."""
+
+    @F.arrow_udf("ids array<int>, same boolean")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, cache = loaded(model_file)
         for batch in texts:
-            yield _lists([cache.ids_of(pieces.atoms.findall(normal(t.as_py()))) for t in batch])
+            ids, same = [], []
+            for value in batch:
+                plain = value.as_py()
+                ids.append(cache.ids_of(pieces.atoms.findall(normal(plain))))
+                same.append(pieces.decode(ids[-1].tolist()) == plain)
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(same, pa.bool_())], ["ids", "same"])
 
     return encode(text)
 
@@ -234,20 +241,27 @@ def _giant(docs: DataFrame, model_file: str, text: str, chunk: int) -> DataFrame
     return done.groupBy("row").agg(F.flatten(parts["ids"]).alias("ids"))
 
 
-def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "ids", chunk: int = CHUNK) -> DataFrame:
-    """Add the piece ids of each text as array<int>; a column of that name is replaced.
+def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "ids", chunk: int = CHUNK,
+           round_trip: str = "round_trip") -> DataFrame:
+    """Add the piece ids of each text as array<int>, and whether they decode to the text again (`round_trip`).
 
     Of all ways to write a text in pieces, the one with the highest sum of scores is
     taken; characters without a piece become bytes. Null and empty texts give an empty
-    array. Rows may repeat. `model_file` is a path that all executors reach.
+    array. Rows may repeat. Columns with the names of the new ones are replaced.
+    `model_file` is a path that all executors reach.
     """
-    long = F.coalesce(F.length(text), F.lit(0)) > chunk
+    plain = F.coalesce(F.col(text), F.lit(""))
+    long = F.length(plain) > chunk
     row = free_name(docs, "row")
-    rest = docs.where(~long).withColumn(into, _short(model_file, F.coalesce(F.col(text), F.lit(""))))
+    found = f"{row}_found"
+    rest = docs.where(~long).withColumn(found, _short(model_file, plain))
     giants = stored(docs.where(long).withColumn(row, F.monotonically_increasing_id()), "giant-texts")
     numbered = giants.select(F.col(row).alias("row"), text)
     ids = _giant(numbered, model_file, text, chunk).select(F.col("row").alias(row), F.col("ids").alias(f"{row}_ids"))
-    return rest.unionByName(giants.join(ids, row).withColumn(into, F.col(f"{row}_ids")).drop(row, f"{row}_ids"))
+    same = decode(f"{row}_ids", model_file) == F.col(text)
+    giants = giants.join(ids, row).withColumn(found, F.struct(F.col(f"{row}_ids").alias("ids"), same.alias("same")))
+    return rest.unionByName(giants.drop(row, f"{row}_ids")).withColumns(
+        {into: F.col(found)["ids"], round_trip: F.col(found)["same"]}).drop(found)
 
 
 def decode(ids: str, model_file: str) -> Column:
@@ -266,6 +280,4 @@ def corpus_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = No
     """Piece ids of every document of the corpus, and whether they decode to its text again."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encode(docs, model_file)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          (decode("ids", model_file) == F.col("text")).alias("round_trip"))
+    return encode(docs, model_file).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")

@@ -311,6 +311,7 @@ def test_pieces_round_trip(docs, none):
     out = sentencepiece.encode(docs, model_file(), into="key", chunk=5000)
     back = out.select("doc_id", "text", "key", sentencepiece.decode("key", model_file()).alias("again"))
     assert back.where("again != coalesce(text, '')").count() == 0 and back.count() == docs.count()
+    assert out.where("round_trip").count() == docs.count()
     assert back.where("doc_id = 100").first().key == [] and sentencepiece.encode(none, model_file()).count() == 0
 
 
