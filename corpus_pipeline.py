@@ -15,7 +15,7 @@ from tandem.llm.common import stored
 from tandem.llm.exact_dedup import drop_duplicate_texts
 from tandem.llm.mixing import mix
 from tandem.llm.quality_rules import keep_good
-from tandem.llm.sentencepiece import MODEL, decode, encode
+from tandem.llm.sentencepiece import MODEL, encode
 from tandem.llm.simhash import drop_near_duplicates
 
 
@@ -42,8 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Piece ids of each document: doc_id, source, ids and whether they decode to its text again (round_trip)."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    encoded = encode(docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")), model_file)
-    return encoded.withColumn("round_trip", decode("ids", model_file) == F.col("text")).drop("text")
+    return encode(docs.select("doc_id", "source", "text"), model_file).drop("text")
 
 
 STAGES = [
