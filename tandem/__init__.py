@@ -10,4 +10,4 @@ scans and masks sensitive data and releases differentially private counts.
 Everything is a DataFrame transformation: Catalyst plans it, Spark runs it.
 """
 
-__version__ = "0.2.1"
+__version__ = "0.3.0"

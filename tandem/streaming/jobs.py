@@ -7,7 +7,7 @@ trigger a run processes what has arrived and stops; pass
 `trigger={"processingTime": "1 minute"}` to keep it running.
 
 Sinks: stateless jobs append to a parquet file sink (exactly once through
-its commit log). Jobs with two outputs or with results replaced per batch
+its commit log). Jobs that pick from a batch's state or replace their result per batch
 use `foreachBatch` and write each batch to a folder named after its batch
 id, so a replayed batch overwrites its own folder instead of adding rows.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tandem import __version__
 from tandem.functions.secrets import resolve_salt
@@ -27,8 +28,8 @@ from tandem.operators.sharing import share_provider_users, share_transactions
 from tandem.operators.snapshot import snapshot_orders
 from tandem.plans.common import merchant_customers
 from tandem.session import path_token, stream_checkpoint, work_dir
-from tandem.sources.feed import PAYMENT_FIELDS, parse_feed
-from tandem.sources.storage import latest_version, written_once
+from tandem.sources.feed import PAYMENT_FIELDS, PAYMENTS_SCHEMA, QUARANTINE_SCHEMA, parse_feed, quarantined
+from tandem.sources.storage import latest_version, path_exists, written_once
 from tandem.sources.tables import Tables
 from tandem.streaming.sources import run, stream_table
 
@@ -151,77 +152,50 @@ def stream_feed_load(spark: SparkSession, root: str, out: str | None = None, che
                      trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the payment feed continuously with the batch load's rules.
 
-    Good lines are de-duplicated on transaction_id against everything loaded
-    by earlier batches (the earliest received line wins within a batch); bad
-    lines go to the quarantine. Each batch writes `batch=<id>` folders of
-    both outputs, so a replay after a failure rewrites the same rows.
+    Good lines are de-duplicated on transaction_id: the state store holds one entry
+    for each transaction, so a batch reads nothing that earlier ones have written. Within
+    a batch, the earliest received line wins; copies in later batches add nothing.
+    Bad lines go to the quarantine in a query of their own. A replay after a failure
+    rewrites the folder of its batch.
     """
     out, checkpoint = _paths(spark, root, "feed", out, checkpoint)
-    payments_path, quarantine_path = f"{out}/payments", f"{out}/quarantine"
-    feed = stream_table(spark, root, "wallet_feed", max_files_per_trigger)
+    payments_path = f"{out}/payments"
+    parsed = parse_feed(stream_table(spark, root, "wallet_feed", max_files_per_trigger))
+    good = parsed.where(~F.col("_blank") & F.col("_reason").isNull())
+    # All rows of a batch have the same current time, also when the batch is replayed.
+    seen = good.withColumn("_batch_time", F.current_timestamp()).groupBy("transaction_id").agg(
+        F.min_by(F.struct(*[f for f in PAYMENT_FIELDS if f != "transaction_id"]),
+                 F.struct("received_at", "feed_file", "line_no")).alias("_payment"),
+        F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_last_batch"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
-        session = batch.sparkSession
-        parsed = parse_feed(batch).persist()
-        good = parsed.where(~F.col("_blank") & F.col("_reason").isNull())
-        w = Window.partitionBy("transaction_id").orderBy("received_at", "feed_file", "line_no")
-        first = good.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-        earlier = _earlier_ids(session, payments_path, batch_id)
-        if earlier is not None:
-            # Only ids of this batch matter: reduce the history to them first, so
-            # the loaded table is scanned (one column) but never shuffled whole.
-            in_batch = first.select("transaction_id").distinct()
-            seen = earlier.join(in_batch, "transaction_id", "left_semi")
-            first = first.join(seen, "transaction_id", "left_anti")
-        first.select(*PAYMENT_FIELDS).write.mode("overwrite").parquet(f"{payments_path}/batch={batch_id}")
-        parsed.where(F.col("_reason").isNotNull()).select(
-            "feed_file", "line_no", F.col("_reason").alias("reason")
-        ).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        parsed.unpersist()
-
-    query = (feed.writeStream.queryName("stream_feed_load").foreachBatch(load)
-             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
-    run(query)
-    return _read_batches(spark, payments_path).select(*PAYMENT_FIELDS)
-
-
-def _earlier_ids(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    from tandem.sources.storage import path_exists
-
-    if not path_exists(spark, path):
-        return None
-    loaded = spark.read.parquet(path)
-    if "batch" not in loaded.columns:
-        return None
-    return loaded.where(F.col("batch") < F.lit(batch_id)).select("transaction_id").distinct()
-
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select("transaction_id", "_payment.*")
+        new.select(*PAYMENT_FIELDS).write.mode("overwrite").parquet(f"{payments_path}/batch={batch_id}")
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame:
-    from tandem.sources.storage import path_exists
+    payments = (seen.writeStream.queryName("stream_feed_load").outputMode("update").foreachBatch(load)
+                .option("checkpointLocation", f"{checkpoint}/payments").trigger(**(trigger or AVAILABLE_NOW)).start())
+    run(payments, _quarantine(parsed, out, checkpoint, trigger))
+    if not path_exists(spark, payments_path):
+        return spark.createDataFrame([], PAYMENTS_SCHEMA)
+    return spark.read.parquet(payments_path).select(*PAYMENT_FIELDS)
 
-    if not path_exists(spark, path):
-        from tandem.sources.feed import PAYMENTS_SCHEMA
 
-        return spark.createDataFrame([], PAYMENTS_SCHEMA)
-    return spark.read.parquet(path)
+def _quarantine(parsed: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start appending the bad lines of a parsed feed to the quarantine."""
+    return (quarantined(parsed).writeStream.queryName("stream_feed_quarantine").format("parquet").outputMode("append")
+            .option("path", f"{out}/quarantine").option("checkpointLocation", f"{checkpoint}/quarantine")
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def stream_feed_quarantine(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                            trigger: dict | None = None) -> DataFrame:
-    """Lines the streaming feed load rejected, with their reasons; runs the load first.
+    """Lines the streaming feed load rejects, with their reasons; brings the load's quarantine up to date.
 
     Once every line has arrived this equals the batch quarantine: each bad
     delivery listed once, blank lines left out.
     """
-    stream_feed_load(spark, root, out, checkpoint, trigger)
-    out, _ = _paths(spark, root, "feed", out, checkpoint)
-    from tandem.sources.storage import path_exists
-
-    path = f"{out}/quarantine"
-    if not path_exists(spark, path):
-        from tandem.sources.feed import QUARANTINE_SCHEMA
-
+    out, checkpoint = _paths(spark, root, "feed", out, checkpoint)
+    run(_quarantine(parse_feed(stream_table(spark, root, "wallet_feed")), out, checkpoint, trigger))
+    if not path_exists(spark, f"{out}/quarantine"):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.parquet(path).select("feed_file", "line_no", "reason")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")

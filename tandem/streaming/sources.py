@@ -33,11 +33,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", base).parquet(parent)
 
 
-def run(query: StreamingQuery, timeout: float | None = None) -> None:
-    """Wait for a query started with an available-now trigger; re-raise its failure."""
-    finished = query.awaitTermination(timeout) if timeout else query.awaitTermination()
-    if finished is False:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish")
-    if query.exception() is not None:
-        raise query.exception()
+def run(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its failure."""
+    try:
+        while any([not query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,5 +1,6 @@
 """Streaming jobs: final results equal the batch jobs, restarts lose and repeat nothing."""
 
+import datetime
 import os
 
 from pyspark.sql import Window
@@ -50,6 +51,21 @@ def test_feed_stream_restart_equals_batch_load(spark, sf001, scratch):
     assert rows(bad.collect()) == rows(spark.read.parquet(f"{scratch}/batch/quarantine").collect())
 
 
+def test_feed_stream_keeps_the_first_loaded_copy(spark, scratch):
+    """Made-up feed lines: copies of a payment within a batch and in a later one, which was received earlier."""
+    def deliver(i, *lines):
+        rows = [("f", n, datetime.datetime(2024, 9, day), f'{{"transaction_id": "{key}", "order_id": {order}, "provider_user_id": 1}}')
+                for n, day, key, order in lines]
+        land = spark.createDataFrame(rows, "feed_file string, line_no long, received_at timestamp, line string")
+        _deliver(land, f"{scratch}/land", "wallet_feed", i)
+        got = jobs.stream_feed_load(spark, f"{scratch}/land", out=f"{scratch}/out", checkpoint=f"{scratch}/ckpt")
+        return sorted((r.transaction_id, r.order_id) for r in got.collect())
+
+    assert deliver(0, (1, 3, "a", 10), (2, 2, "a", 11), (3, 2, "a", 12), (4, 5, "b", 20)) == [("a", 11), ("b", 20)]
+    assert deliver(1, (5, 1, "a", 13), (6, 6, "c", 30), (7, 6, "b", 20)) == [("a", 11), ("b", 20), ("c", 30)]
+    assert deliver(2, (8, 7, "c", 31)) == [("a", 11), ("b", 20), ("c", 30)]
+
+
 def test_segmentation_stream_restart_equals_batch(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.1"
     land, chunks = _landing(spark, root, scratch, "wallet_transactions", ["transaction_timestamp"], 3)
