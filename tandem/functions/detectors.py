@@ -42,18 +42,19 @@ class Detector:
     category: str
     pattern: str
     validator: Callable[[Column], Column] | None = None
+    sign: str = ""  # a character that every match holds; texts without it are not searched
 
     def contains(self, text: Column) -> Column:
         """True when the text holds at least one valid match; NULL text gives false."""
-        hit = text.rlike(self.pattern)
+        hit = text.contains(self.sign) & text.rlike(self.pattern) if self.sign else text.rlike(self.pattern)
         if self.validator is not None:
             hit = F.when(hit, self.validator(text)).otherwise(hit)
         return F.coalesce(hit, F.lit(False))
 
 
 DETECTORS = (
-    Detector("EMAIL_ADDRESS", "PII", EMAIL_PATTERN),
-    Detector("IPV4_ADDRESS", "NETWORK", IPV4_PATTERN),
+    Detector("EMAIL_ADDRESS", "PII", EMAIL_PATTERN, sign="@"),
+    Detector("IPV4_ADDRESS", "NETWORK", IPV4_PATTERN, sign="."),
     Detector("CREDIT_CARD_NUMBER", "FINANCIAL", CARD_PATTERN, _luhn_any),
 )
 

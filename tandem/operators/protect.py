@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandem.functions.detectors import DETECTORS, REDACTIONS, Detector, count_matches, detector
@@ -114,10 +116,20 @@ def scan_columns(df: DataFrame, table: str, detectors: Sequence[Detector] = DETE
 
 def sensitive_columns(scan: DataFrame, min_share: float = 0.01) -> DataFrame:
     """(column_name, tags) of columns where some detector matches at least min_share of values."""
-    hits = scan.where((F.col("non_null") > 0) & (F.col("matches") >= F.col("non_null") * F.lit(min_share)))
+    hits = scan.where((F.col("non_null") > 0) & (F.col("matches") >= F.col("non_null") * F.lit(Decimal(str(min_share)))))
     return hits.groupBy("column_name").agg(F.array_sort(F.collect_set("info_type")).alias("tags"))
 
 
+def count_sensitive(df: DataFrame, table: str, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
+    """Rows (`remaining`) whose value matches any detector, per string column, in one pass over the table."""
+    cols = [n for n, t in df.dtypes if t == "string"]
+    found = {c: reduce(Column.__or__, [d.contains(F.col(c)) for d in detectors]) for c in cols}
+    if not cols:
+        return df.sparkSession.createDataFrame([], "table_name string, column_name string, remaining long")
+    counts = df.agg(*[F.count_if(hit).alias(c) for c, hit in found.items()])
+    return counts.unpivot([], cols, "column_name", "remaining").select(F.lit(table).alias("table_name"), "column_name", "remaining")
+
+
 def redact(text_col: str = "text", redactions=REDACTIONS):
     """Column expressions (redacted_text, redactions) replacing each match by its placeholder.
 

@@ -49,7 +49,7 @@ SKETCH_BITS = 14
 
 def _segmentation(spark: SparkSession, root: str, keys_u: tuple[str, ...], keys_p: tuple[str, ...],
                   salt: str | None, range: TimeRange | None, threshold: int, default: TimeRange = TRAINING_DAY,
-                  by_day: bool = False) -> Released:
+                  by_day: bool = False, payments: DataFrame | None = None) -> Released:
     """Spend and customers of shared customers per group of merchant and wallet attributes."""
     t = Tables(spark, root)
     salt = resolve_salt(spark, salt)
@@ -62,19 +62,21 @@ def _segmentation(spark: SparkSession, root: str, keys_u: tuple[str, ...], keys_
     if by_day:
         orders = orders.withColumn("order_date", utc_date(spark, "created_at"))
         extra = ("order_date",)
-    spend = spend_per_customer(orders, share_transactions(t.wallet_transactions), extra)
+    spend = spend_per_customer(orders, share_transactions(t.wallet_transactions if payments is None else payments), extra)
     return segment_spend(matched, spend, [*extra, *keys_u, *keys_p], threshold)
 
 
 def customer_segmentation(spark: SparkSession, root: str, salt: str | None = None,
-                          range: TimeRange | None = None, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                          range: TimeRange | None = None, threshold: int = DEFAULT_THRESHOLD,
+                          payments: DataFrame | None = None) -> DataFrame:
     """Average payment and customer count per wallet tier for shared customers.
 
     Tiers with fewer than `threshold` distinct matched emails are suppressed;
     rows are ordered by average payment, highest first. The provider
     publishes its accounts with a threshold of 110; a query may raise but not lower it.
+    `payments` take the place of the stored ones.
     """
-    out = _segmentation(spark, root, (), ("account_tier",), salt, range, threshold)
+    out = _segmentation(spark, root, (), ("account_tier",), salt, range, threshold, payments=payments)
     return out.df.select("account_tier", "average_order_value", "number_of_customers").orderBy(
         F.desc_nulls_last("average_order_value")
     )
@@ -193,12 +195,13 @@ def _enrichment(spark: SparkSession, root: str, salt: str | None, range: TimeRan
     return release(rows)
 
 
-def transaction_verification(spark: SparkSession, root: str, range: TimeRange | None = None) -> DataFrame:
-    """Merchant orders of the range that the wallet processed, each once."""
+def transaction_verification(spark: SparkSession, root: str, range: TimeRange | None = None,
+                             payments: DataFrame | None = None) -> DataFrame:
+    """Merchant orders of the range that the wallet processed, each once. `payments` take the place of the stored ones."""
     t = Tables(spark, root)
     rng = as_range(range, TRAINING_DAY)
     orders = snapshot_orders(t.shop_orders.select("order_id", "created_at"), rng).select("order_id")
-    return list_overlap(orders, share_transactions(t.wallet_transactions), "order_id").df
+    return list_overlap(orders, share_transactions(t.wallet_transactions if payments is None else payments), "order_id").df
 
 
 def overlap_size(spark: SparkSession, root: str, salt: str | None = None,

@@ -48,6 +48,12 @@ def load_feed(spark: SparkSession, feed: DataFrame, out: str) -> FeedLoad:
     return report
 
 
+def loaded_payments(spark: SparkSession, report: FeedLoad) -> DataFrame:
+    """Payments of a load; none if no feed has ever held a line."""
+    path = report.payments_path
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], PAYMENTS_SCHEMA)
+
+
 def _out(spark: SparkSession, root: str, out: str | None, job: str) -> str:
     return out or work_dir(spark, "feed", path_token(root), job)
 
@@ -55,13 +61,14 @@ def _out(spark: SparkSession, root: str, out: str | None, job: str) -> str:
 def provider_feed_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed payments from the raw feed: one row per transaction_id among good lines."""
     report = load_feed(spark, Tables(spark, root).wallet_feed, _out(spark, root, out, "payments_load"))
-    return spark.read.parquet(report.payments_path)
+    return loaded_payments(spark, report)
 
 
 def feed_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Feed lines the load rejects, with the reason for each."""
     report = load_feed(spark, Tables(spark, root).wallet_feed, _out(spark, root, out, "quarantine_load"))
-    return spark.read.parquet(report.quarantine_path)
+    path = report.quarantine_path
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], QUARANTINE_SCHEMA)
 
 
 WALLET_USERS_SCHEMA = T.StructType([

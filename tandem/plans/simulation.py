@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tandem.functions.secrets import resolve_salt
 from tandem.functions.time import TRAINING_DAY, TimeRange, as_range
 from tandem.operators.policy import DEFAULT_THRESHOLD, PolicyError
-from tandem.plans import cleanroom
 from tandem.plans.provisioning import write_dataset
+from tandem.plans.use_cases import use_case_answers
 from tandem.session import path_token, work_dir
 from tandem.sources.tables import table_path
 
@@ -34,20 +31,4 @@ def simulated_use_cases(spark: SparkSession, root: str, salt: str | None = None,
     salt, rng = resolve_salt(spark, salt), as_range(range, TRAINING_DAY)
     stored = out or work_dir(spark, "datasets", path_token(root), "simulated", rng.label())
     write_dataset(spark, root, rng, {name: table_path(stored, real) for name, real in STANDS_FOR.items()}, seed, salt)
-
-    none, found = F.lit(None), F.count("*")
-
-    def answer(use_case: str, df: DataFrame, segment: Column, count: str, average: Column) -> DataFrame:
-        return df.select(F.lit(use_case).alias("use_case"), segment.cast("string").alias("segment"),
-                         F.col(count).alias("result_count"), average.cast("double").alias("average_order_value"))
-
-    return reduce(DataFrame.unionByName, [
-        answer("transaction_verification", cleanroom.transaction_verification(spark, stored, rng).agg(found.alias("n")),
-               none, "n", none),
-        answer("customer_segmentation", cleanroom.customer_segmentation(spark, stored, salt, rng, threshold),
-               F.col("account_tier"), "number_of_customers", F.col("average_order_value")),
-        answer("verified_user_counts", cleanroom.verified_user_counts(spark, stored, salt, rng, threshold),
-               F.col("is_verified_user"), "number_of_customers", none),
-        answer("user_enrichment", cleanroom.user_enrichment(spark, stored, salt, rng).agg(found.alias("n")),
-               none, "n", none),
-    ])
+    return use_case_answers(spark, stored, salt, rng, threshold)

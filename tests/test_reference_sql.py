@@ -2,7 +2,7 @@
 
 import pytest
 
-from tandem.plans import cleanroom, governance, identity, modeling, provisioning, quality
+from tandem.plans import cleanroom, governance, identity, linkage, modeling, provisioning, quality
 from tandem.plans.reference_sql import all_reference_sql, reference_sql
 from tandem.streaming import jobs as streaming
 
@@ -35,6 +35,7 @@ JOBS = {
     "export_result": cleanroom.export_result,
     "overlap_size": cleanroom.overlap_size,
     "customer_overlap_list": cleanroom.customer_overlap_list,
+    "linked_identities": linkage.linked_identities,
     "account_shopping_profile": cleanroom.account_shopping_profile,
     "transaction_verification": cleanroom.transaction_verification,
     "customer_segmentation": cleanroom.customer_segmentation,
