@@ -115,7 +115,7 @@ def test_exact_duplicates_keep_the_smallest_key(spark, docs):
     for text, keys in groups.items():
         keep = min((k for k in keys if k is not None), default=None)
         want |= {(k, keep, len(keys), k == keep, hashlib.sha256(text.encode()).hexdigest()) for k in keys}
-    for bits in (exact_dedup.FILTER_BITS, 1 << 15):  # a full filter only sends more rows the long way
+    for bits in (None, 1 << 27, 1 << 15):  # a full filter only sends more rows the long way
         assert {tuple(r) for r in exact_dedup.duplicate_report(docs, bits=bits).collect()} == want
         report = exact_dedup.duplicate_report(docs, bits=bits)
         assert collections.Counter(r.doc_id for r in report.collect()) == collections.Counter(r[0] for r in documents())
