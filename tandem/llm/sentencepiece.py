@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,25 @@ SPACE = "▁"
 # Characters of a chunk. Longer documents are cut into chunks that separate tasks segment.
 CHUNK = 1 << 15
 NEVER = -np.inf
+# Places that are added to each piece's own before its share is estimated.
+SHIFT = 100
 # Distinct parts of texts that a Python worker remembers, some 75 MB.
 REMEMBERED = 200_000
 
 
+def log_shares(scores: list[float]) -> list[float]:
+    """Logarithms of how often pieces occur, from the scores of a model.
+
+    Models made by merging pairs score each piece by its place in the order of merges, in whole
+    numbers. Pieces merged earlier are more frequent, about as the inverse of their place (Zipf's
+    law with Mandelbrot's shift). Other models give logarithms already. Values are rounded to
+    multiples of 2**-20, so that sums are exact in any order.
+    """
+    if all(s == int(s) and s <= 0 for s in scores):
+        scores = [-log(SHIFT - s) for s in scores]
+    return [round(s * 2**20) / 2**20 for s in scores]
+
+
 class Pieces:
     """Pieces of a model, and the best segmentation of short strings with them."""
 
@@ -36,7 +52,7 @@ class Pieces:
                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.bytes = {int(self.text[i][1:-1], 16): i for i in range(len(self.text)) if model.is_byte(i)}
         self.unknown_id = model.unk_id()
-        scores = [model.get_score(i) for i in plain]
+        scores = log_shares([model.get_score(i) for i in plain])
         self.unknown_score = min(scores) - 10
         self.longest = max(len(self.text[i]) for i in plain)
         self.id = {self.text[i]: i for i in plain}
