@@ -39,20 +39,25 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def _shared(spark: SparkSession, *keys: str) -> str | None:
-    """The first folder set among the session's settings; on a cluster, one must be."""
-    found = next(filter(None, (_conf(spark, key) for key in keys)), None)
+    """The first folder set among the session's settings; on a cluster, the first that all executors share."""
+    found = [path.rstrip("/") for key in keys if (path := _conf(spark, key))]
     own = f"{os.getcwd()}/spark-warehouse"  # Spark's default, on the driver's own disk
-    if (not found or found.removeprefix("file:") == own) and not spark.sparkContext.master.startswith("local"):
+    shared = [path for path in found if path.removeprefix("file:") != own]
+    master = spark.sparkContext.master
+    if shared and master.partition("[")[0] != "local":
+        return shared[0]
+    if not master.startswith("local"):
         raise ValueError(f"set {' or '.join(keys)} to a folder that all executors share")
-    return found and found.rstrip("/")
+    return found[0] if found else None
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder under which jobs write their tables: `spark.tandem.workDir`, else the warehouse folder.
 
+    On a cluster whose warehouse folder was never set, it lies in the checkpoint folder, which executors share.
     The folder keeps its scheme, so it names the same file system on every machine.
     """
-    root = _shared(spark, WORK_DIR_KEY, "spark.sql.warehouse.dir") or "spark-warehouse"
+    root = _shared(spark, WORK_DIR_KEY, "spark.sql.warehouse.dir", "spark.checkpoint.dir") or "spark-warehouse"
     return "/".join([root, "tandem", *parts])
 
 

@@ -50,7 +50,8 @@ def spark():
         app="tandem-tests",
         **{
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.warehouse.dir": f"{work}/warehouse",
+            "spark.sql.warehouse.dir": f"{work}/spark-warehouse",
+            "spark.checkpoint.dir": f"{work}/checkpoints",
             "spark.default.parallelism": "4",
             "spark.tandem.secret.salt": "test-salt",
         },
