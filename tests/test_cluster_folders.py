@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import privacy
+from tandem.plans import privacy, provisioning
 from tandem.session import work_dir
 
 JOBS = [
     privacy.budgeted_releases,
+    provisioning.derive_provider_transactions,
 ]
 
 
