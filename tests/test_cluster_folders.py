@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import privacy, provisioning
+from tandem.plans import modeling, privacy, provisioning
 from tandem.session import work_dir
 
 JOBS = [
     privacy.budgeted_releases,
     provisioning.derive_provider_transactions,
+    modeling.evaluate_tier_model,
 ]
 
 
