@@ -12,6 +12,7 @@ JOBS = [
     privacy.budgeted_releases,
     provisioning.derive_provider_transactions,
     modeling.evaluate_tier_model,
+    provisioning.derive_provider_users,
 ]
 
 
