@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import modeling, privacy, provisioning
+from tandem.plans import feed, modeling, privacy, provisioning
 from tandem.session import work_dir
 
 JOBS = [
@@ -13,6 +13,7 @@ JOBS = [
     provisioning.derive_provider_transactions,
     modeling.evaluate_tier_model,
     provisioning.derive_provider_users,
+    feed.feed_quarantine,
 ]
 
 
