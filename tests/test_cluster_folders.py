@@ -14,6 +14,7 @@ JOBS = [
     modeling.evaluate_tier_model,
     provisioning.derive_provider_users,
     feed.feed_quarantine,
+    provisioning.generate_hashed_datasets,
 ]
 
 
