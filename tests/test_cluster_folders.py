@@ -15,6 +15,7 @@ JOBS = [
     provisioning.derive_provider_users,
     feed.feed_quarantine,
     provisioning.generate_hashed_datasets,
+    feed.jsonl_bulk_load,
 ]
 
 
