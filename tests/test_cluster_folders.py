@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import feed, modeling, privacy, provisioning
+from tandem.plans import cleanroom, feed, modeling, privacy, provisioning
 from tandem.session import work_dir
 
 JOBS = [
@@ -16,6 +16,7 @@ JOBS = [
     feed.feed_quarantine,
     provisioning.generate_hashed_datasets,
     feed.jsonl_bulk_load,
+    cleanroom.export_result,
 ]
 
 
