@@ -17,6 +17,7 @@ JOBS = [
     provisioning.generate_hashed_datasets,
     feed.jsonl_bulk_load,
     cleanroom.export_result,
+    provisioning.merchant_snapshot,
 ]
 
 
