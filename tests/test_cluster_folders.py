@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import cleanroom, feed, modeling, privacy, provisioning
+from tandem.plans import cleanroom, feed, linkage, modeling, privacy, provisioning
 from tandem.session import work_dir
 
 JOBS = [
@@ -18,6 +18,7 @@ JOBS = [
     feed.jsonl_bulk_load,
     cleanroom.export_result,
     provisioning.merchant_snapshot,
+    linkage.linked_identities,
 ]
 
 
