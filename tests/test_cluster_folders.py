@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import cleanroom, feed, linkage, modeling, privacy, provisioning
+from tandem.plans import cleanroom, feed, linkage, modeling, privacy, provisioning, use_cases
 from tandem.session import work_dir
 
 JOBS = [
@@ -19,6 +19,7 @@ JOBS = [
     cleanroom.export_result,
     provisioning.merchant_snapshot,
     linkage.linked_identities,
+    use_cases.partnership_refresh,
 ]
 
 
