@@ -20,6 +20,7 @@ JOBS = [
     provisioning.merchant_snapshot,
     linkage.linked_identities,
     use_cases.partnership_refresh,
+    cleanroom.overlap_for_any_days,
 ]
 
 
