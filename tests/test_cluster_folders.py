@@ -21,6 +21,7 @@ JOBS = [
     linkage.linked_identities,
     use_cases.partnership_refresh,
     cleanroom.overlap_for_any_days,
+    modeling.predict_tier,
 ]
 
 
