@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import cleanroom, feed, linkage, modeling, privacy, provisioning, use_cases
+from tandem.plans import cleanroom, feed, linkage, modeling, privacy, provisioning, publication, use_cases
 from tandem.session import work_dir
 
 JOBS = [
@@ -22,6 +22,7 @@ JOBS = [
     use_cases.partnership_refresh,
     cleanroom.overlap_for_any_days,
     modeling.predict_tier,
+    publication.protected_publication,
 ]
 
 
