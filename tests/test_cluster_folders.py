@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import cleanroom, feed, linkage, modeling, privacy, provisioning, publication, use_cases
+from tandem.plans import cleanroom, feed, identity, linkage, modeling, privacy, provisioning, publication, use_cases
 from tandem.session import work_dir
 
 JOBS = [
@@ -23,6 +23,7 @@ JOBS = [
     cleanroom.overlap_for_any_days,
     modeling.predict_tier,
     publication.protected_publication,
+    identity.rotate_email_salt,
 ]
 
 
