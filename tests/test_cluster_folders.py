@@ -24,6 +24,7 @@ JOBS = [
     modeling.predict_tier,
     publication.protected_publication,
     identity.rotate_email_salt,
+    feed.provider_feed_load,
 ]
 
 
