@@ -25,6 +25,7 @@ JOBS = [
     publication.protected_publication,
     identity.rotate_email_salt,
     feed.provider_feed_load,
+    identity.pseudonymize_tables,
 ]
 
 
