@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import cleanroom, feed, identity, linkage, modeling, privacy, provisioning, publication, use_cases
+from tandem.plans import cleanroom, feed, governance, identity, linkage, modeling, privacy, provisioning, publication, use_cases
 from tandem.session import work_dir
 
 JOBS = [
@@ -26,6 +26,7 @@ JOBS = [
     identity.rotate_email_salt,
     feed.provider_feed_load,
     identity.pseudonymize_tables,
+    governance.scan_and_restrict_columns,
 ]
 
 
