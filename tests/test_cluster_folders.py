@@ -7,6 +7,7 @@ import pytest
 
 from tandem.plans import cleanroom, feed, governance, identity, linkage, modeling, privacy, provisioning, publication, use_cases
 from tandem.session import work_dir
+from tandem.streaming import jobs
 
 JOBS = [
     privacy.budgeted_releases,
@@ -27,6 +28,7 @@ JOBS = [
     feed.provider_feed_load,
     identity.pseudonymize_tables,
     governance.scan_and_restrict_columns,
+    jobs.stream_customer_segmentation,
 ]
 
 
