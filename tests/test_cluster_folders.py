@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tandem.plans import cleanroom, feed, governance, identity, linkage, modeling, privacy, provisioning, publication, use_cases
+from tandem.plans import cleanroom, feed, governance, identity, linkage, modeling, privacy, provisioning, publication, simulation, use_cases
 from tandem.session import work_dir
 from tandem.streaming import jobs
 
@@ -29,6 +29,7 @@ JOBS = [
     identity.pseudonymize_tables,
     governance.scan_and_restrict_columns,
     jobs.stream_customer_segmentation,
+    simulation.simulated_use_cases,
 ]
 
 
