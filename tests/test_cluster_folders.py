@@ -30,6 +30,7 @@ JOBS = [
     governance.scan_and_restrict_columns,
     jobs.stream_customer_segmentation,
     simulation.simulated_use_cases,
+    jobs.stream_deidentified_users,
 ]
 
 
