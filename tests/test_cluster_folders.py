@@ -31,6 +31,7 @@ JOBS = [
     jobs.stream_customer_segmentation,
     simulation.simulated_use_cases,
     jobs.stream_deidentified_users,
+    jobs.stream_feed_load,
 ]
 
 
