@@ -32,6 +32,7 @@ JOBS = [
     simulation.simulated_use_cases,
     jobs.stream_deidentified_users,
     jobs.stream_feed_load,
+    jobs.stream_masked_users,
 ]
 
 
