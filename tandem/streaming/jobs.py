@@ -189,12 +189,13 @@ def _quarantine(parsed: DataFrame, out: str, checkpoint: str, trigger: dict | No
 
 def stream_feed_quarantine(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                            trigger: dict | None = None) -> DataFrame:
-    """Lines the streaming feed load rejects, with their reasons; brings the load's quarantine up to date.
+    """Lines the streaming feed load rejects, with their reasons, kept up to date on their own.
 
+    Output and checkpoint are not those of the load, so both may run at the same time.
     Once every line has arrived this equals the batch quarantine: each bad
     delivery listed once, blank lines left out.
     """
-    out, checkpoint = _paths(spark, root, "feed", out, checkpoint)
+    out, checkpoint = _paths(spark, root, "feed_quarantine", out, checkpoint)
     run(_quarantine(parse_feed(stream_table(spark, root, "wallet_feed")), out, checkpoint, trigger))
     if not path_exists(spark, f"{out}/quarantine"):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)

@@ -33,6 +33,7 @@ JOBS = [
     jobs.stream_deidentified_users,
     jobs.stream_feed_load,
     jobs.stream_masked_users,
+    jobs.stream_feed_quarantine,
 ]
 
 
