@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tandem.operators.policy import Released, Shared, release, restricted_join
 from tandem.operators.sharing import share_merchant_users, share_open
 from tandem.plans.common import merchant_customers
 from tandem.session import path_token, work_dir
-from tandem.sources.storage import path_exists
+from tandem.sources.storage import latest_version, mark_complete, path_exists
 from tandem.sources.tables import Tables
 
 FEATURES = ("age", "gender", "state", "country", "traffic_source")
@@ -40,29 +42,41 @@ def tier_training_rows(spark: SparkSession, root: str, salt: str | None = None,
 
 
 def model_path(spark: SparkSession, root: str, name: str = "tier_model") -> str:
+    """Folder of a model; each training is saved in it as a version of its own."""
     return work_dir(spark, "models", path_token(root), name)
 
 
+def saved_model(spark: SparkSession, root: str, name: str = "tier_model") -> str | None:
+    """The newest completely saved version of a model; without versions, one saved in the folder itself."""
+    path = model_path(spark, root, name)
+    latest = latest_version(spark, path)
+    if latest:
+        return latest[1]
+    return path if path_exists(spark, f"{path}/metadata") else None
+
+
 def train_tier_model(spark: SparkSession, root: str, salt: str | None = None, range: TimeRange | None = None,
                      name: str = "tier_model", accounts: Shared | None = None) -> DataFrame:
     """Train and save the tier classifier; refused unless every input allows egress.
 
+    Earlier versions stay, so jobs may train, save and read a model at the same time.
     Returns one row per label with its number of training rows.
     """
     rows = _training_rows(spark, root, salt, range, accounts)
     rows.require_egress("training")
     training = rows.df.where(F.col("account_tier").isNotNull())
     model = tier_model.train(training)
-    tier_model.save(model, model_path(spark, root, name))
+    version = f"{model_path(spark, root, name)}/v={time.time_ns()}"
+    tier_model.save(model, version)
+    mark_complete(spark, version)
     return training.groupBy("account_tier").agg(F.count(F.lit(1)).alias("training_rows"))
 
 
 def _scored(spark: SparkSession, root: str, salt: str | None, range: TimeRange | None, name: str) -> DataFrame:
     """Scored pairs of account and inference-day customer, with the account's `current_tier`."""
-    path = model_path(spark, root, name)
-    if not path_exists(spark, f"{path}/metadata"):
+    if saved_model(spark, root, name) is None:
         train_tier_model(spark, root, salt, name=name)
-    model = tier_model.load(path)
+    model = tier_model.load(saved_model(spark, root, name))
     t = Tables(spark, root)
     salt = resolve_salt(spark, salt)
     rng = as_range(range, INFERENCE_DAY)

@@ -102,6 +102,12 @@ def latest_version(spark: SparkSession, table_root: str) -> tuple[int, str] | No
     return versions[-1] if versions else None
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Let readers see a version that was written in several steps."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made in this run."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,5 +1,7 @@
 """Tier model: learns a planted signal, scores unseen categories, reloads identically."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,25 @@ def test_prediction_shape(spark, sf001):
         assert abs(sum(p.prob for p in r.predicted_account_tier_probs) - 1) < 1e-9
 
 
+def test_unfinished_training_leaves_the_saved_model(spark, sf001, monkeypatch):
+    """A training that is still saving, or has failed, takes nothing from jobs that use the model."""
+    model = tier_model.train(_planted(spark, 300))
+    monkeypatch.setattr(tier_model, "train", lambda rows: model)
+    modeling.train_tier_model(spark, sf001, name="kept")
+    want = sorted(modeling.evaluate_tier_model(spark, sf001, name="kept").collect())
+    save = tier_model.save
+
+    def half_saved(model, path):
+        save(model, path)
+        shutil.rmtree(f"{path.removeprefix('file:')}/stages")
+        raise OSError("the training was stopped")
+
+    monkeypatch.setattr(tier_model, "save", half_saved)
+    with pytest.raises(OSError, match="stopped"):
+        modeling.train_tier_model(spark, sf001, name="kept")
+    assert want and sorted(modeling.evaluate_tier_model(spark, sf001, name="kept").collect()) == want
+
+
 def test_evaluation_counts_each_scored_pair(spark, sf001):
     got = {r.account_tier: r for r in modeling.evaluate_tier_model(spark, sf001).collect()}
     tiers = Tables(spark, sf001).wallet_users.select("provider_user_id", "account_tier")
