@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -89,10 +90,11 @@ class TokenFileWriter:
     def __init__(self, sink: pa.NativeFile, dtype: str) -> None:
         self.sink, self.dtype, self.keys, self.sizes = sink, dtype, [], []
 
-    def add(self, key: int | None, ids: np.ndarray) -> None:
+    def add(self, keys: list[int | None], sizes: list[int], ids: np.ndarray) -> None:
+        """Add documents: their keys, the number of ids of each, and all their ids."""
         self.sink.write(ids.astype(self.dtype).tobytes())
-        self.keys.append(key)
-        self.sizes.append(len(ids))
+        self.keys += keys
+        self.sizes += sizes
 
     def finish(self) -> None:
         known = [k for k in self.keys if k is not None]
@@ -143,12 +145,34 @@ class TokenFile:
 
 # A comma or full stop after a letter or digit, at the end of a word: the tokenizer never merges it
 # with what is before, so it is looked up as a word of its own.
-_STOPS = re.compile(rb"([0-9A-Za-z])([.,])(?=[\x20\x09-\x0D]|\Z)")
+_STOPS = r"([0-9A-Za-z])([.,])([\x20\x09-\x0D]|\z)"
+_CHUNK = 4 << 20  # bytes of text whose words are looked up at once
 
 
-def parts_of(text: bytes) -> list[bytes]:
-    """The words of a text, with their last commas and full stops apart."""
-    return _STOPS.sub(rb"\1 \2", text).split()
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, given as UTF-8 bytes, with their last commas and full stops apart.
+
+    White space at either end of a text gives an empty word, which has no ids.
+    """
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _STOPS, r"\1 \2\3").view(pa.string()))
+
+
+def chunks(batch: pa.RecordBatch, size: int = _CHUNK) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its texts pass a multiple of `size` bytes."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(batch)]
+    for first, last in pairwise(cuts):
+        yield batch.slice(first, last - first)
+
+
+def text_ids(cache: WordCache, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, one after the other, each with the end id behind it, and their number in each text."""
+    words = words_of(texts)
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    ids, ends = cache.ids_and_ends(distinct, coded.indices.to_numpy())
+    bounds = np.append(0, ends)[np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))]
+    return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
 
 @lru_cache(maxsize=1)
@@ -164,8 +188,14 @@ def word_encoder(tokenizer_file: str) -> tuple[WordCache, str]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(words: list[bytes]) -> list[list[int]]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = []
+        for some in batched(words, 1000):  # one call for many words takes less than a call for each
+            line = b" ".join(some).decode("utf-8", "replace")
+            spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), "<u4") == ord(" "))
+            coded = tokenizer.encode(line, add_special_tokens=False)
+            ids, places = coded.ids, [first for first, _ in coded.offsets]
+            found += [ids[a:b] for a, b in pairwise([0, *np.searchsorted(places, spaces).tolist(), len(ids)])]
+        return found
 
     dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
     return WordCache(encode, np.dtype(dtype).type), dtype
@@ -191,8 +221,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, key: st
         with store.open_output_stream(own) as sink:
             out = TokenFileWriter(sink, dtype)
             for batch in batches:
-                for k, t in zip(batch.column("key"), batch.column("text")):
-                    out.add(k.as_py(), np.append(cache.ids_of(parts_of(t.as_py())), np.uint32(end_id)))
+                for chunk in chunks(batch):
+                    ids, sizes = text_ids(cache, chunk.column("text"), end_id)
+                    out.add(chunk.column("key").to_pylist(), sizes.tolist(), ids)
             out.finish()
         path = f"{root}/part-{part:06d}.tok"
         store.move(own, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -33,7 +34,7 @@ class WordCache(dict):
     def _learn(self) -> None:
         found = self.encode(self.new)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), self.dtype, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(found), self.dtype, int(sizes.sum()))
         first = len(self) - len(found)
         while len(self.ids) < self.used + len(flat):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
@@ -46,13 +47,22 @@ class WordCache(dict):
 
     def ids_of(self, words: list) -> np.ndarray:
         """The ids of all words, one after the other."""
+        return self.ids_and_ends(words)[0]
+
+    def ids_and_ends(self, words: list, order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and the number of ids up to the end of each word.
+
+        A text that repeats its words may give each once, and in `order` their places in the list.
+        """
         if len(self) > self.limit:
             self.reset()
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.new:
             self._learn()
+        if order is not None:
+            at = at[order]
         starts = self.ends[at]
         sizes = self.ends[at + 1] - starts
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(total)]
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(total)], ends

@@ -340,6 +340,25 @@ def test_token_files_round_trip(spark, docs, none, scratch):
     assert token_files.write_token_files(none, f"{scratch}/no", file).agg(F.sum("documents")).first()[0] in (None, 0)
 
 
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    """Made-up texts, one with broken UTF-8; their ids are those that the tokenizer itself gives."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    tokenizer, (cache, _) = Tokenizer.from_file(file), token_files.word_encoder(file)
+    texts = [b"", b" \t", b"river, stone. river, stone.", b"a.. b!, it's 'stop", "e\u0301 \u0301x \u0130I\u0307 \xa0 \x1c \x85.".encode(),
+             b"<|startoftext|>a <|STARTOFTEXT|>", b"x.\xff a\xe9, \xc3 b", b"river stone " * 5000]
+    asked, found = [], []
+    look_up = cache.ids_and_ends
+    monkeypatch.setattr(cache, "ids_and_ends", lambda words, order: (asked.append(words), look_up(words, order))[1])
+    for chunk in token_files.chunks(pa.record_batch({"text": pa.array(texts, pa.binary())}), size=50):
+        ids, sizes = token_files.text_ids(cache, chunk.column("text"), 1)
+        found += [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [[*tokenizer.encode(t.decode("utf-8", "replace"), add_special_tokens=False).ids, 1] for t in texts]
+    assert len(asked) > 1 and all(len(words) == len(set(words)) for words in asked)
+
+
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 5], [1 << 62], list(range(0, 9000, 3)), [7] * 3000 + [1 << 40]])
 def test_elias_fano(values):
     code = token_files.EliasFano.of(np.array(values, np.uint64))
